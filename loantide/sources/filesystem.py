@@ -1,0 +1,71 @@
+"""The few file operations that DataFrame readers and writers don't offer.
+
+The application reaches storage through Hadoop, exactly as Spark does. Python tasks have no JVM at
+hand and go through Arrow, which covers local and mounted folders, HDFS, S3, GCS and Azure.
+"""
+
+import uuid
+from urllib.parse import quote
+
+from pyarrow import fs as arrow_fs
+from pyspark.sql import SparkSession
+
+# Hadoop's URI schemes that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def _hadoop(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as Spark would resolve it."""
+    filesystem, location = _hadoop(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create the folder and its parents unless they exist."""
+    filesystem, location = _hadoop(spark, folder)
+    filesystem.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it doesn't exist."""
+    filesystem, location = _hadoop(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, location = _hadoop(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all."""
+    filesystem, location = _hadoop(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(f"another writer has already published {path}")
+
+
+def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system for a path from `qualify`, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+    return arrow_fs.FileSystem.from_uri(uri)
