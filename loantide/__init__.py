@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Tasks receive the few helpers that they call along with their closure, so the package only has to
 # be importable where the job is submitted.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loantide.functions.sql import derive
-from loantide.runtime import scratch_folder
+from loantide.runtime import scratch_folder, small_frame
 from loantide.sources import filesystem
 
 _PART_COLUMN = "table_part"
@@ -58,6 +58,10 @@ class SavedTable:
         version = self._current()
         return self._read(version, version.folders)
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """`read`, or no rows of that schema while nothing has been saved."""
+        return self.read() if self.exists() else small_frame(self.spark, [], schema)
+
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
         """The saved rows of only those parts that `rows` fall into."""
         version = self._current()

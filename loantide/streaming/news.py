@@ -14,6 +14,9 @@ from loantide.sources import archives, news_files, text_files
 from loantide.sources.saved_table import SavedTable
 from loantide.streaming import progress
 
+_TOTALS_SCHEMA = "file_date date, state_code string, records bigint, score_sum double"
+_MONTHLY_SCHEMA = "ym string, state_code string, days_with_tone bigint, records bigint, tone double"
+
 
 @dataclass(frozen=True)
 class _ToneJob:
@@ -28,8 +31,9 @@ class _ToneJob:
     def _pooled_tone(self, *counts: str) -> DataFrame:
         """Daily tone from the totals that the batches have appended."""
         sums = {name: f"sum({name})" for name in ("records", "score_sum", *counts)}
-        totals = self.saved("daily_totals").read().groupBy(*tone.STATE_DAY).agg(*named(**sums))
-        return tone.mean_tone(totals, *counts)
+        schema = ", ".join([_TOTALS_SCHEMA, *(f"{name} bigint" for name in counts)])
+        appended = self.saved("daily_totals").read_or_empty(schema)
+        return tone.mean_tone(appended.groupBy(*tone.STATE_DAY).agg(*named(**sums)), *counts)
 
 
 class ToneFromFiles(_ToneJob):
@@ -108,4 +112,4 @@ class MonthlyToneFromRecords(_ToneJob):
 
     def monthly_tone(self) -> DataFrame:
         """The mean of the daily means of every month and state with news so far."""
-        return self.saved("monthly_tone").read()
+        return self.saved("monthly_tone").read_or_empty(_MONTHLY_SCHEMA)
