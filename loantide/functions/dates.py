@@ -5,20 +5,27 @@ import re
 from loantide.functions.sql import full_match
 from loantide.scope import Period
 
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _YEAR = "(?!0000)[0-9]{4}"
-_MONTH_AND_YEAR = f" *(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-{_YEAR} *"
-_ISO_DATE = f" *{_YEAR}-[0-9][0-9]-[0-9][0-9] *"
+_MONTH_AND_YEAR = f"(?:{'|'.join(_MONTHS)})-{_YEAR}"
+_ISO_DATE = f"{_YEAR}-[0-9][0-9]-[0-9][0-9]"
 
 
 def parse_loan_date(text: str) -> str:
-    """`Dec-2011` (the month's first day) or `2011-12-15`; otherwise null.
+    """`Dec-2011` in any case (the month's first day) or `2011-12-15`; otherwise null.
 
-    Two-digit years are refused, because any guess at their century misdates some credit histories.
+    Outer spaces are ignored. Two-digit years are refused, because any guess at their century
+    misdates some credit histories.
     """
-    return (
-        f"CASE WHEN {full_match(text, _MONTH_AND_YEAR)} THEN to_date(trim({text}), 'MMM-yyyy') "
-        f"WHEN {full_match(text, _ISO_DATE)} THEN try_cast({text} AS DATE) END"
-    )
+    # Nearly all dates have the first form, which is assembled much faster than it is parsed.
+    month = f"find_in_set(substr({text}, 1, 3), '{','.join(_MONTHS)}')"
+    readers = {
+        _MONTH_AND_YEAR: f"make_date(int(substr({text}, 5)), {month}, 1)",
+        f" *(?i:{_MONTH_AND_YEAR}) *": f"to_date(trim({text}), 'MMM-yyyy')",
+        f" *{_ISO_DATE} *": f"try_cast({text} AS DATE)",
+    }
+    cases = " ".join(f"WHEN {full_match(text, form)} THEN {day}" for form, day in readers.items())
+    return f"CASE {cases} END"
 
 
 def day_key(day: str) -> str:

@@ -27,15 +27,6 @@ def full_match(text: str, pattern: str) -> str:
     return f"({text} RLIKE {literal(anchored)})"
 
 
-def computed_once(expression: str) -> str:
-    """A select item that later filters use as a column instead of evaluating it again.
-
-    Filter pushdown copies a column's expression into every place where a filter names it, which
-    multiplies the cost of splitting long texts. It stops at a generator.
-    """
-    return f"explode(array({expression}))"
-
-
 def named(**expressions: str) -> list[Column]:
     """Columns for `select` or `agg`, given as `name="expression"`."""
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
@@ -44,3 +35,12 @@ def named(**expressions: str) -> list[Column]:
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, given as `name="expression"`."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, but later filters read this column instead of computing it again.
+
+    Filter pushdown copies a column's expression into every place where a filter or a join key names
+    it, which multiplies the cost of parsing. It stops at a generator, here one of a single row.
+    """
+    return derive(rows, **{column: f"explode(array({identifier(column)}))"})

@@ -14,7 +14,7 @@ from loantide.runtime import materialize_counted
 INTERCEPT = "intercept"
 
 # Every level is a column of a dense matrix, so a category with more of them is a mistake.
-MAX_LEVELS = 2000
+MAX_LEVELS = 1000
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,12 @@
-"""Classifiers that MLlib fits: the study's random forest, and any that a user brings."""
+"""MLlib estimators as classifiers of this library."""
 
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from loantide.functions.sql import derive
-from loantide.scope import SEED
 
 
 @dataclass(frozen=True)
@@ -20,9 +18,12 @@ class MllibModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the prediction as `probability`, and `predicted`, which is 1 above one half."""
         scored = self.model.transform(_with_vector(derive(rows, feature_array="features")))
-        return derive(scored, features="feature_array").selectExpr(
-            *rows.columns, "prediction AS probability", "int(prediction > 0.5) AS predicted"
-        )
+        return derive(
+            scored,
+            features="feature_array",
+            probability="prediction",
+            predicted="int(prediction > 0.5)",
+        ).drop("feature_array", "prediction")
 
 
 @dataclass(frozen=True)
@@ -36,24 +37,5 @@ class MllibClassifier:
         return MllibModel(self.estimator.fit(_with_vector(derive(train, label="double(paid)"))))
 
 
-@dataclass(frozen=True)
-class RandomForest:
-    """Bootstrapped Gini trees that each try about the square root of the features per split."""
-
-    trees: int = 100
-    depth: int = 2
-    seed: int = SEED
-
-    def fit(self, train: DataFrame) -> MllibModel:
-        """Grow the forest. Its prediction is the mean paid share of a loan's leaves."""
-        # On a 0/1 label, variance is half of Gini impurity, so regression trees split the same way.
-        # MLlib's classification trees merge sibling leaves with the same majority. Since most loans
-        # are repaid, that would flatten shallow trees and leave every loan the same probability.
-        forest = RandomForestRegressor(
-            numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy="sqrt", seed=self.seed
-        )
-        return MllibClassifier(forest).fit(train)
-
-
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))

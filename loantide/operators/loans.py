@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from loantide.functions.dates import month_key, parse_loan_date
 from loantide.functions.numbers import finite, parse_percent, ratio
-from loantide.functions.sql import derive
+from loantide.functions.sql import array, derive, literal
 from loantide.operators.tone import STATE_MONTH
 from loantide.runtime import broadcast_if_small
 
@@ -89,20 +89,15 @@ def invalid_fields(loans: DataFrame) -> DataFrame:
     }
     faults["issue_d"] += f" WHEN day({parse_loan_date('issue_d')}) > 1 THEN 'mid_month'"
     faults["annual_inc"] += " WHEN annual_inc = 0 THEN 'zero_income'"
-    graded = derive(
-        loans,
-        **{
-            f"{field}_fault": f"CASE WHEN {field} IS NULL THEN NULL {cases} END"
-            for field, cases in faults.items()
-        },
-    )
-    findings = ", ".join(
-        f"'{field}', {field}_fault, {'string(NULL)' if field in NUMBER_FIELDS else field}"
-        for field in faults
+    reasons = array(f"CASE WHEN {field} IS NULL THEN NULL {faults[field]} END" for field in faults)
+    texts = array("NULL" if field in NUMBER_FIELDS else field for field in faults)
+    graded = loans.selectExpr("*", f"posexplode({reasons}) AS (field_no, reason)")
+    return graded.where("reason IS NOT NULL").selectExpr(
+        "loan_id",
+        f"{array(map(literal, faults))}[field_no] AS field_name",
+        "reason",
+        f"{texts}[field_no] AS raw_text",
     )
-    return graded.selectExpr(
-        "loan_id", f"stack({len(faults)}, {findings}) AS (field_name, reason, raw_text)"
-    ).where("reason IS NOT NULL")
 
 
 def join_tone(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:

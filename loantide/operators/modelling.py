@@ -7,7 +7,7 @@ from pyspark.sql.types import FractionalType
 
 from loantide.functions.dates import month_key
 from loantide.functions.numbers import finite, ratio
-from loantide.functions.sql import derive, identifier
+from loantide.functions.sql import computed_once, derive, identifier
 from loantide.operators.tone import STATE_MONTH
 from loantide.runtime import broadcast_if_small
 from loantide.scope import PREDICTORS
@@ -35,7 +35,7 @@ def with_context(loans: DataFrame, context: DataFrame) -> DataFrame:
 
     `in_panel` is null for a loan whose state and issue date match no panel row.
     """
-    joined = loans.join(context, ["addr_state", "issue_d"], "left")
+    joined = computed_once(loans, "issue_d").join(context, ["addr_state", "issue_d"], "left")
     return derive(joined, ratio=ratio("annual_inc", "inc_l2"))
 
 
@@ -70,5 +70,5 @@ def any_missing(rows: DataFrame, predictors: Sequence[str]) -> str:
 def complete_cases(table: DataFrame, predictors: Sequence[str] | None = None) -> DataFrame:
     """`loan_id`, `paid` and the predictors (by default all) of the loans that miss none of them."""
     predictors = predictors or available_predictors(table)
-    complete = table.where(f"NOT {any_missing(table, predictors)}")
-    return complete.selectExpr("loan_id", "paid", *map(identifier, predictors))
+    flagged = computed_once(derive(table, incomplete=any_missing(table, predictors)), "incomplete")
+    return flagged.where("NOT incomplete").selectExpr("loan_id", "paid", *map(identifier, predictors))

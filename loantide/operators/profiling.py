@@ -80,11 +80,12 @@ def predictor_quantiles(cases: DataFrame, parts: int = 32) -> DataFrame:
     categories = _categories(cases, predictors)
     numeric = [name for name in predictors if name not in categories]
     shares = array(f"{cut / parts}D" for cut in range(1, parts))
-    sketches = {
-        name: f"approx_percentile(double({name}), {shares}, {_SKETCH_ACCURACY})" for name in numeric
-    }
-    cuts = cases.agg(*named(row_count="count(*)", **sketches)).unpivot(
-        "row_count", numeric, "predictor", "cuts"
+    # Each partition sends one sketch per predictor to be merged, so there should be few of them.
+    values = cases.coalesce(cases.sparkSession.sparkContext.defaultParallelism).unpivot(
+        [], numeric, "predictor", "x"
+    )
+    cuts = values.groupBy("predictor").agg(
+        *named(row_count="count(*)", cuts=f"approx_percentile(x, {shares}, {_SKETCH_ACCURACY})")
     )
     return cuts.selectExpr("*", "posexplode(cuts) AS (position, cut_value)").selectExpr(
         "predictor", "position + 1 AS cut_no", "cut_value", "row_count"

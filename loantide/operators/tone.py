@@ -33,7 +33,7 @@ STATE_MONTH = ["ym", "state_code"]
 
 def us_slots(news: DataFrame, slots: int = SLOTS) -> DataFrame:
     """The score and the leading countries and regions of the records that name the US there."""
-    tokens = derive(news, tokens=computed_once(location_tokens("locations", slots)))
+    tokens = computed_once(derive(news, tokens=location_tokens("locations", slots)), "tokens")
     return tokens.where(_any_home_slot(slots)).selectExpr(
         "record_id",
         "file_date",

@@ -84,14 +84,15 @@ def save_series(table: SavedTable, series: DataFrame, buckets: int = BUCKETS) ->
     table.replace(staged, part_by=_bucket("series_id", buckets))
 
 
-def merge_revisions(table: SavedTable, fetch_log: SavedTable, revisions: DataFrame, run: str) -> None:
+def merge_revisions(table: SavedTable, fetch_log: SavedTable, revisions: DataFrame) -> None:
     """Upsert refetched observations. The latest fetch wins, even one that withdraws the value.
 
-    Revisions are first added to `fetch_log` under the name `run`, and the observations that they
-    touch are then worked out from all their logged fetches. So neither order nor repeats matter.
+    Revisions are first added to `fetch_log`, and the observations that they touch are then worked
+    out from all their logged fetches. So neither order nor repeats matter.
     """
-    fetch_log.append(revisions, run)
-    latest = latest_fetches(fetch_log.read().join(revisions, _OBSERVATION, "left_semi"))
+    fetch_log.append(revisions)
+    touched = revisions.select(_OBSERVATION).distinct()
+    latest = latest_fetches(fetch_log.read()).join(touched, _OBSERVATION, "left_semi")
     table.replace_parts(_upsert(table.read_parts_of(revisions), latest))
 
 

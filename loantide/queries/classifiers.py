@@ -8,9 +8,9 @@ from loantide.functions.sql import array
 from loantide.models import neighbours
 from loantide.models.design import Design
 from loantide.models.evaluation import Classifier
+from loantide.models.forest import RandomForest
 from loantide.models.holdout import Split, draw_splits
 from loantide.models.linear import LogisticClassifier, SupportVectorClassifier
-from loantide.models.mllib import RandomForest
 from loantide.models.scoring import score_loans
 from loantide.models.search import NEIGHBOUR_COUNTS
 from loantide.models.tree import DecisionTree

@@ -7,7 +7,7 @@ from loantide.operators import economy
 from loantide.plans import refresh
 from loantide.scope import PANEL_PERIOD, Period
 from loantide.sources.saved_table import output_table
-from loantide.sources.tables import read_table, table_path
+from loantide.sources.tables import read_table
 
 
 def macro_panel(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
@@ -54,12 +54,8 @@ def merge_series_revisions(
     table = output_table(spark, output, "series")
     if not table.exists():
         refresh.save_series(table, read_table(spark, data_dir, "area_series"))
-    refresh.merge_revisions(
-        table,
-        output_table(spark, output, "fetch_log"),
-        read_table(spark, data_dir, "series_revisions"),
-        run=table_path(data_dir, "series_revisions"),
-    )
+    revisions = read_table(spark, data_dir, "series_revisions")
+    refresh.merge_revisions(table, output_table(spark, output, "fetch_log"), revisions)
     return table.read()
 
 

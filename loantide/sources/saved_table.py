@@ -95,10 +95,11 @@ class SavedTable:
         runs = old.runs + [run] if run else old.runs
         self._publish(_Version(old.number + 1, old.schema, old.part_by, kept | written, runs))
 
-    def append(self, rows: DataFrame, run: str) -> None:
-        """Add `rows` as a part of their own. Repeating the run replaces them instead."""
+    def append(self, rows: DataFrame, run: str | None = None) -> None:
+        """Add `rows` as a part of their own. Repeating a named run replaces them instead."""
         old = self._latest() or _Version(0, rows.schema.jsonValue(), None, {}, [])
-        folders = old.folders | {run: self._write(rows, None)[_WHOLE]}
+        folder = self._write(rows, None)[_WHOLE]
+        folders = old.folders | {run or folder: folder}
         self._publish(_Version(old.number + 1, old.schema, None, folders, old.runs))
 
     def superseded_folders(self) -> list[str]:

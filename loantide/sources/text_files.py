@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -11,6 +12,26 @@ from pyspark.sql.streaming import DataStreamReader
 from loantide.functions.sql import derive, named
 from loantide.sources.filesystem import arrow_location
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list many paths with one task per core, not one per path, for a while."""
+    before = spark.conf.get(_LISTING_TASKS, None)
+    spark.conf.set(_LISTING_TASKS, before or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_LISTING_TASKS)
+
+
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_lines` for the files that are under `folder` now."""
+    with batched_listing(spark):
+        return read_lines(spark.read, folder)
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The LF-separated lines of the files under `folder`, as a table or as a stream.
@@ -58,7 +79,8 @@ def read_first_lines(spark: SparkSession, folder: str, wanted: str) -> DataFrame
 
     Only the start of each file is read, which spares a second scan of all lines.
     """
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    with batched_listing(spark):
+        files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     paths = files.selectExpr("_metadata.file_path", "_metadata.file_name").where(wanted)
     return paths.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(
         _first_lines, "file_path string, first_line string"

@@ -3,8 +3,9 @@
 import io
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loantide.sources import filesystem
 from loantide.sources.news_files import FIELDS
+from loantide.sources.saved_table import SavedTable
 from loantide.sources.tables import SCHEMAS, table_path
 
 NEWS_HEADER = "\t".join(FIELDS.values())
@@ -119,3 +122,29 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None
     assert got.schema.names == wanted.schema.names, f"{got.schema} is not {wanted.schema}"
     assert got.schema.types == wanted.schema.types, f"{got.schema} is not {wanted.schema}"
     assert_rows(rows_of(got), rows_of(wanted))
+
+
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but computing them fails, as if the job were stopped."""
+    return rows.where("rand() > 2 OR raise_error('stopped') IS NULL")
+
+
+@contextmanager
+def stopped_before(table: SavedTable) -> Iterator[None]:
+    """Stop any job at the worst moment: its rows for `table` are written, but not yet published."""
+    publish = filesystem.publish_text
+
+    def publish_others(spark: SparkSession, path: str, text: str) -> None:
+        if path.startswith(f"{table.path}/"):
+            raise InterruptedError("stopped")
+        publish(spark, path, text)
+
+    with patch.object(filesystem, "publish_text", publish_others):
+        yield
