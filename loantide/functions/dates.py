@@ -1,8 +1,6 @@
 """Dates from text, calendar keys and calendars."""
 
-import re
-
-from loantide.functions.sql import full_match
+from loantide.functions.sql import full_match, literal
 from loantide.scope import Period
 
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -33,16 +31,21 @@ def day_key(day: str) -> str:
     return f"date_format({day}, 'yyyyMMdd')"
 
 
+def leading_day(text: str) -> str:
+    """The day in a text that is known to begin with eight digits, as yyyyMMdd."""
+    parts = f"substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2)"
+    return f"try_cast(concat_ws('-', {parts}) AS DATE)"
+
+
 def parse_day_key(text: str) -> str:
     """The real day that a yyyyMMdd text names; otherwise null."""
-    parts = f"substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2)"
-    return f"try_cast(if({full_match(text, '[0-9]{8}')}, concat_ws('-', {parts}), NULL) AS DATE)"
+    return f"if({full_match(text, '[0-9]{8}')}, {leading_day(text)}, NULL)"
 
 
-def day_in_name(name: str, suffix: str) -> str:
-    """The day of a file named exactly yyyyMMdd plus `suffix`; null for any other name."""
-    is_daily = full_match(name, "[0-9]{8}" + re.escape(suffix))
-    return f"if({is_daily}, {parse_day_key(f'substr({name}, 1, 8)')}, NULL)"
+def is_daily_name(name: str, suffix: str, period: Period) -> str:
+    """Whether a file name is exactly a day of the period, as yyyyMMdd, followed by `suffix`."""
+    names = (literal(f"{day:%Y%m%d}{suffix}") for day in period.days())
+    return f"({name} IN ({', '.join(names)}))"
 
 
 def month_key(day: str) -> str:

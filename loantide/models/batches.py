@@ -98,7 +98,7 @@ def reduce_batches(rows: DataFrame, summarise: Callable, merge: Callable):
 
 
 def as_probes(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with a lasting `probe_id`, which is unique even where `loan_id` isn't, and their count."""
+    """The rows with a lasting `probe_id`, unique even where `loan_id` isn't, and their count."""
     return materialize_counted(derive(rows, probe_id="monotonically_increasing_id()"))
 
 
@@ -128,5 +128,5 @@ def probe_groups(
         one_salt = "pmod(xxhash64(probe_id), coalesce(salts, 1))"
         groups = derive(groups.join(crowded, key, "left"), salt=every_salt)
         probes = derive(probes.join(crowded, key, "left"), salt=one_salt)
-    groups, probes = (side.repartition(partitions, *keys).groupBy(*keys) for side in (groups, probes))
-    return groups.cogroup(probes).applyInArrow(lambda group, rows: answer(group, rows), schema)
+    left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (groups, probes))
+    return left.cogroup(right).applyInArrow(lambda group, rows: answer(group, rows), schema)

@@ -22,7 +22,7 @@ _DIGITS_PER_PASS = 3
 
 @dataclass(frozen=True)
 class Split:
-    """One repetition's split: loans whose hash is below `cut` train. Copies of an id share a side."""
+    """One repetition's split: loans hashed below `cut` train. Copies of an id share a side."""
 
     seed: int
     repetition: int

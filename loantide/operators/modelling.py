@@ -71,4 +71,5 @@ def complete_cases(table: DataFrame, predictors: Sequence[str] | None = None) ->
     """`loan_id`, `paid` and the predictors (by default all) of the loans that miss none of them."""
     predictors = predictors or available_predictors(table)
     flagged = computed_once(derive(table, incomplete=any_missing(table, predictors)), "incomplete")
-    return flagged.where("NOT incomplete").selectExpr("loan_id", "paid", *map(identifier, predictors))
+    complete = flagged.where("NOT incomplete")
+    return complete.selectExpr("loan_id", "paid", *map(identifier, predictors))

@@ -157,7 +157,8 @@ def compare_weightings(
         pooled_tone="sum(score_sum) / sum(records)",
         article_tone="try_divide(sum(weighted_sum), sum(articles))",
     )
-    return monthly.select(*STATE_MONTH, "records", "articles", "tone", "pooled_tone", "article_tone")
+    tones = ("tone", "pooled_tone", "article_tone")
+    return monthly.select(*STATE_MONTH, "records", "articles", *tones)
 
 
 def pack_tone_maps(daily: DataFrame) -> DataFrame:

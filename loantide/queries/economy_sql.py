@@ -26,8 +26,8 @@ def _aligned(series: str, regions: str, key: str) -> str:
     WITH lagged AS ({_lags(series)})
     SELECT *
     FROM (SELECT {key},
-                 unnest(generate_series(DATE '2007-01-01', DATE '2016-05-01', INTERVAL 1 MONTH))::DATE
-                     AS obs_date,
+                 unnest(generate_series(DATE '2007-01-01', DATE '2016-05-01', INTERVAL 1 MONTH))
+                     ::DATE AS obs_date,
                  true AS on_calendar
           FROM {regions})
     {measure(f"{key} || 'UR'", "unemp", "unemp")}

@@ -47,7 +47,8 @@ scores AS (
           WHERE side = 'test')
     GROUP BY ALL
 ), board AS (
-    SELECT cutoff, count(score)::INT AS repetitions, floor(avg(score) * 1e5 + 0.5000001) / 1e5 AS auc
+    SELECT cutoff, count(score)::INT AS repetitions,
+           floor(avg(score) * 1e5 + 0.5000001) / 1e5 AS auc
     FROM cutoffs LEFT JOIN scores USING (cutoff)
     GROUP BY cutoff
 )

@@ -48,7 +48,8 @@ WHERE reason IS NOT NULL
 
 LOANS_WITH_TONE = f"""
 SELECT loan_id, ym, state_code, paid, tone,
-       CASE WHEN loan_id IS NULL THEN 'tone' WHEN records IS NULL THEN 'loan' ELSE 'both' END AS side
+       CASE WHEN loan_id IS NULL THEN 'tone' WHEN records IS NULL THEN 'loan'
+            ELSE 'both' END AS side
 FROM (SELECT loan_id, paid, strftime(issue_d, '%Y-%m') AS ym, addr_state AS state_code
       FROM ({FINISHED_LOAN_FEATURES}))
 FULL JOIN ({MONTHLY_STATE_TONE}) USING (ym, state_code)

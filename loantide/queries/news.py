@@ -57,7 +57,7 @@ def upsert_daily_tone(
     output: str | None = None,
     cutoff: datetime = datetime(2014, 11, 15),
 ) -> DataFrame:
-    """Save the daily tone of the news that arrived before `cutoff`, then merge in all later news."""
+    """Save the daily tone of the news that arrived before `cutoff`, then merge in the rest."""
     news, states = news_and_states(spark, data_dir)
     table = output_table(spark, output, "daily_totals")
     is_early = f"arrived_at < TIMESTAMP_NTZ '{cutoff}'"

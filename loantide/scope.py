@@ -1,7 +1,7 @@
 """What the study covers by default: its periods, states and predictors."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
@@ -15,6 +15,10 @@ class Period:
         if self.first > self.last:
             raise ValueError(f"period starts on {self.first}, after its end on {self.last}")
 
+    def days(self) -> list[date]:
+        """Every day from the first to the last."""
+        return [self.first + timedelta(step) for step in range((self.last - self.first).days + 1)]
+
 
 NEWS_PERIOD = Period(date(2013, 4, 1), date(2016, 5, 8))
 PANEL_PERIOD = Period(date(2007, 1, 1), date(2016, 5, 1))

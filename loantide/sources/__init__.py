@@ -1 +1 @@
-"""Readers and writers: staged tables, daily news files, loan extracts, archives and saved stages."""
+"""Readers and writers of staged tables, news files, loan extracts, archives and saved stages."""

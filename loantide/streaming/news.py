@@ -89,7 +89,7 @@ class ToneFromArchives(_ToneJob):
             self.saved("daily_totals").append(totals, run)
 
     def daily_tone(self) -> DataFrame:
-        """`records`, `tone` and the number of `archives` of every day and state with news so far."""
+        """`records`, `tone` and number of `archives` of every day and state with news so far."""
         return self._pooled_tone("archives")
 
 

@@ -7,7 +7,7 @@ import csv
 import io
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from tests.support import NEWS_HEADER, news_line, places, zipped
 
@@ -97,7 +97,7 @@ def _news_records(draw: random.Random) -> list[dict]:
         {
             "record_id": number,
             "file_date": day,
-            "arrived_at": datetime(day.year, day.month, day.day) + timedelta(draw.choice([1, 14, 90])),
+            "arrived_at": datetime.fromordinal(day.toordinal() + draw.choice([1, 14, 90])),
             "numarts": _mostly(draw, draw.randint(1, 9), [None, 0, -2, 2**31 - 1], 0.3),
             "locations": _mostly(draw, _locations(draw), [None]),
             "tone": _mostly(draw, _tone(draw), [None, "1\n"]),
@@ -120,20 +120,27 @@ def _loan(draw: random.Random, loan_id: int) -> dict:
         "grade": _mostly(draw, sub_grade[:1], [None]),
         "sub_grade": _mostly(draw, sub_grade, [None]),
         "title": _mostly(draw, "x" * draw.randrange(30), TITLES, 0.3),
-        "addr_state": _mostly(draw, draw.choice(["CA", "CA", "IN", "NY"]), ["WY", "DC", "ca", None]),
+        "addr_state": _mostly(draw, draw.choice(["CA", *STATES[:3]]), ["WY", "DC", "ca", None]),
         "int_rate": _mostly(draw, f" {draw.randrange(99) / 4}", NUMBERS, 0.2) + "%",
         "revol_util": _mostly(draw, f"{draw.randrange(400) / 4}%", [*NUMBERS, None, "5%%"]),
-        "issue_d": _mostly(draw, f"{draw.choice(MONTHS)}-{_mostly(draw, 2014, [2012])}", DATES, 0.1),
+        "issue_d": _mostly(
+            draw, f"{draw.choice(MONTHS)}-{_mostly(draw, 2014, [2012])}", DATES, 0.1
+        ),
         "earliest_cr_line": _mostly(draw, f"May-{draw.randrange(1980, 2016)}", DATES[:-2]),
         "last_pymnt_d": draw.choice(DATES),
         "next_pymnt_d": draw.choice(DATES),
-        **{name: _mostly(draw, float(draw.randint(1, n)), DOUBLES, 0.02) for name, n in sizes.items()},
+        **{
+            name: _mostly(draw, float(draw.randint(1, size)), DOUBLES, 0.02)
+            for name, size in sizes.items()
+        },
     }
 
 
 def _news_file(draw: random.Random) -> str:
     counts = ["", "1.0", " +7 ", "2147483648", "-2147483648"]
-    lines = [news_line(_locations(draw), _tone(draw), _mostly(draw, "3", counts)) for _ in range(25)]
+    lines = [
+        news_line(_locations(draw), _tone(draw), _mostly(draw, "3", counts)) for _ in range(25)
+    ]
     lines += ["", "torn\t1", lines[0], lines[1] + "\textra", "torn" + NEWS_HEADER]
     headers = [lines[2], NEWS_HEADER.replace("PERSONS", "TONE"), NEWS_HEADER.lower()]
     lines = [_mostly(draw, NEWS_HEADER, headers, 0.2), *draw.sample(lines, len(lines))]
@@ -185,11 +192,12 @@ def _archives(draw: random.Random) -> list[dict]:
             b"",
             sound[:-30],
             zipped(),
-            zipped(("in/", ""), (f"in/{name}", text), ("notes.txt", "x"), ("20140601.gkg.csv", text)),
+            zipped(("in/", ""), (f"in/{name}", text), ("notes", "x"), ("20140601.gkg.csv", text)),
             zipped((name, text.replace("\n", "\r\n").encode().replace(b"xx", b"\xe2\x82\xff"))),
         ]
         downloads.append((f"{name}.zip", _mostly(draw, sound, variants + variants[-2:], 0.5)))
+    fetched = datetime(2016, 6, 1)
     return [
-        {"archive_id": at, "archive_name": name, "fetched_at": datetime(2016, 6, 1), "payload": data}
-        for at, (name, data) in enumerate(downloads + downloads[5:8], start=-1)
+        {"archive_id": at, "archive_name": name, "fetched_at": fetched, "payload": payload}
+        for at, (name, payload) in enumerate(downloads + downloads[5:8], start=-1)
     ]

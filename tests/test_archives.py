@@ -14,7 +14,8 @@ from loantide.sources import archives
 from tests.support import rows_of, staged, write_files, zipped
 
 SOUND = zipped(("a.txt", "first\n"), ("b.txt", "checked\n"), method=zipfile.ZIP_STORED)
-DAMAGED = [b"", b"<html>Not found</html>", SOUND[:-9], SOUND[20:], SOUND.replace(b"checked", b"chocked")]
+WRONG_CHECKSUM = SOUND.replace(b"checked", b"chocked")
+DAMAGED = [b"", b"<html>Not found</html>", SOUND[:-9], SOUND[20:], WRONG_CHECKSUM]
 
 
 def downloads(tmp_path, payloads, name="20140101.gkg.csv.zip"):

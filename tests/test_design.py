@@ -21,7 +21,8 @@ def test_the_first_level_in_code_point_order_is_the_baseline(cases):
     assert [feature.name for feature in encoding.features] == ["grade=C", "grade=b", "size"]
     features = [row[-1] for row in rows_of(encoding.encode(cases))]
     assert features == [[0, 1, 0], [1, 0, 5], [1, 0, 6], [0, 0, 7]]
-    assert rows_of(encoding.long_form(cases.where("loan_id = 1")), "feature_no", "feature", "x") == [
+    first_loan = encoding.long_form(cases.where("loan_id = 1"))
+    assert rows_of(first_loan, "feature_no", "feature", "x") == [
         (0, "intercept", 1),
         (2, "grade=b", 1),
         (3, "size", 0),

@@ -128,7 +128,8 @@ def test_as_of_readings_never_come_from_the_future(spark, states):
 
 
 def test_finished_loans_and_their_features(spark):
-    loan = {"title": " é😀 ", "issue_d": "Jan-2014", "earliest_cr_line": "Jan-2004", "loan_amnt": 1e3}
+    loan = {"title": " é😀 ", "loan_amnt": 1e3}
+    loan |= {"issue_d": "Jan-2014", "earliest_cr_line": "Jan-2004"}
     statuses = {"Fully Paid": 5e4, "Charged Off": 0.0, "Other: Fully Paid": 1.0, None: 1.0}
     rows = [loan | {"loan_status": status, "annual_inc": pay} for status, pay in statuses.items()]
     features = loans.finished_features(staged(spark, "loans", rows))
@@ -140,7 +141,8 @@ def test_finished_loans_and_their_features(spark):
 
 def test_only_the_chosen_predictors_must_be_present(spark):
     rows = [(1, 1, "", 0.0, None), (2, 1, "a", math.inf, 1.0), (3, 0, None, 1.0, 1.0)]
-    table = small_frame(spark, rows, "loan_id bigint, paid int, term string, dti double, tone double")
+    schema = "loan_id bigint, paid int, term string, dti double, tone double"
+    table = small_frame(spark, rows, schema)
     assert rows_of(modelling.complete_cases(table, ["dti", "term"])) == [(1, 1, 0.0, "")]
     assert modelling.complete_cases(table).isEmpty()
 

@@ -29,7 +29,8 @@ def test_late_news_is_merged_once_and_other_months_keep_their_files(spark, state
         ]
         return staged(spark, "news_records", rows)
 
-    refresh.merge_news(table, delivery(((1, 1), "1"), ((2, 1), "2"), ((2, 2), "5")), states, "first")
+    on_time = delivery(((1, 1), "1"), ((2, 1), "2"), ((2, 2), "5"))
+    refresh.merge_news(table, on_time, states, "first")
     january = files_of(table, "2014-01")
     late = delivery(((2, 1), "4"), ((3, 1), "7"))
     with stopped_before(table), pytest.raises(InterruptedError):
@@ -47,9 +48,13 @@ def test_late_news_is_merged_once_and_other_months_keep_their_files(spark, state
 
 @pytest.mark.parametrize(
     ("records", "cohort_d"),
-    [("1,Charged Off\n1,Charged Off\n8,Current\n", [1, 1]), ("8,Current\n", []), ("A note\n", [2, 3])],
+    [
+        ("1,Charged Off\n1,Charged Off\n8,Current\n", [1, 1]),
+        ("8,Current\n", []),
+        ("A note\n", [2, 3]),
+    ],
 )
-def test_a_cohort_is_replaced_unless_its_download_is_empty(spark, table, tmp_path, records, cohort_d):
+def test_a_cohort_is_replaced_unless_nothing_came(spark, table, tmp_path, records, cohort_d):
     loans = [
         {"loan_id": loan_id, "cohort": cohort, "loan_status": "Fully Paid"}
         for loan_id, cohort in [(1, "a"), (2, "d"), (3, "d"), (4, "D")]

@@ -49,8 +49,12 @@ def deliver(inbox, table, rows):
 def test_each_daily_file_counts_once_however_late(states, inbox, output):
     job = ToneFromFiles(output, states)
     assert job.daily_tone().isEmpty()
-    files = {"20140102.gkg.csv": daily_file("1", "1", "n/a", "4"), "20140103.gkg.csv": daily_file("5")}
-    job.start(write_files(inbox, files | {"stray.txt": "x"}), files_per_batch=1).awaitTermination()
+    files = {
+        "20140102.gkg.csv": daily_file("1", "1", "n/a", "4"),
+        "20140103.gkg.csv": daily_file("5"),
+        "stray.txt": "x",
+    }
+    job.start(write_files(inbox, files), files_per_batch=1).awaitTermination()
     so_far = [(date(2014, 1, 2), "NY", 3, 2.0), (date(2014, 1, 3), "NY", 1, 5.0)]
     assert rows_of(job.daily_tone()) == so_far
 
@@ -83,7 +87,8 @@ def test_a_running_job_picks_up_files_as_they_land(states, inbox, output, tmp_pa
 def test_archives_pool_by_day_and_each_id_counts_once(spark, states, inbox, output):
     def download(archive_id, *scores):
         payload = zipped(("in/20140101.gkg.csv", daily_file(*scores))) if scores else b"Not found"
-        return {"archive_id": archive_id, "archive_name": "20140101.gkg.csv.zip", "payload": payload}
+        name = "20140101.gkg.csv.zip"
+        return {"archive_id": archive_id, "archive_name": name, "payload": payload}
 
     job = ToneFromArchives(output, states)
     downloads = watch_table(spark, str(inbox), "source_archives")
@@ -113,11 +118,13 @@ def test_late_records_revise_a_month_and_their_day_still_weighs_once(spark, stat
     with stopped_before(job.saved("monthly_tone")), pytest.raises(StreamingQueryException):
         job.start(records).awaitTermination()
     job.start(records).awaitTermination()
-    assert rows_of(job.monthly_tone()) == [("2014-01", "NY", 2, 3, 5.0), ("2016-01", "NY", 1, 1, 2.0)]
+    revised = [("2014-01", "NY", 2, 3, 5.0), ("2016-01", "NY", 1, 1, 2.0)]
+    assert rows_of(job.monthly_tone()) == revised
 
 
 def test_streamed_loans_give_the_batch_table_even_after_a_replay(spark, odd_dir, inbox, tmp_path):
-    job = ModellingRowsFromLoans(str(tmp_path / "job"), modelling.state_month_context(spark, odd_dir))
+    context = modelling.state_month_context(spark, odd_dir)
+    job = ModellingRowsFromLoans(str(tmp_path / "job"), context)
     arriving = watch_table(spark, str(inbox), "loans", files_per_batch=1)
     loans = odd_tables()["loans"]
     deliver(inbox, "loans", loans[600:])

@@ -31,7 +31,8 @@ def members_by_path(nodes, loans):
     for path, _, feature, threshold, _, _ in sorted(nodes):
         if feature is not None:
             goes_left = members[path].x[:, loans.names.index(feature)] <= threshold
-            members[path + "0"], members[path + "1"] = members[path][goes_left], members[path][~goes_left]
+            members[path + "0"] = members[path][goes_left]
+            members[path + "1"] = members[path][~goes_left]
     return members
 
 
@@ -97,7 +98,8 @@ def test_cutting_a_deep_tree_equals_growing_a_limited_one(spark, loans):
 
 def test_depth_has_no_limit(spark):
     steps = np.arange(90)
-    alternating = Loans(np.arange(290), np.r_[steps % 2, [0] * 200], np.r_[steps, [99.0] * 200][:, None])
+    paid, x = np.r_[steps % 2, [0] * 200], np.r_[steps, [99.0] * 200]
+    alternating = Loans(np.arange(290), paid, x[:, None])
     frame = alternating.frame(spark)
     model = DecisionTree(2).fit(frame)
     assert model.depth_under(DecisionTree(2)) > 40
