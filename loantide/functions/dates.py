@@ -53,6 +53,11 @@ def month_key(day: str) -> str:
     return f"date_format({day}, 'yyyy-MM')"
 
 
+def next_month_key(key: str) -> str:
+    """The yyyy-MM key of the month after the one that `key` names."""
+    return month_key(f"add_months(date({key}), 1)")
+
+
 def month_number(day: str) -> str:
     """Months since January of year 0, so that Januaries are multiples of 12."""
     return f"(12 * year({day}) + month({day}) - 1)"

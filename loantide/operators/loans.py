@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from loantide.functions.dates import month_key, parse_loan_date
+from loantide.functions.dates import month_key, next_month_key, parse_loan_date
 from loantide.functions.numbers import finite, parse_percent, ratio
 from loantide.functions.sql import array, derive, literal
 from loantide.operators.tone import STATE_MONTH
@@ -119,7 +119,7 @@ def with_prior_tone(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:
 
     Only `prior_month_tone` was known when a loan was granted; the issue month includes later news.
     """
-    next_month = month_key("add_months(date(ym), 1)")
+    next_month = next_month_key("ym")
     both_months = monthly_tone.selectExpr(
         "state_code", f"stack(2, ym, tone, NULL, {next_month}, NULL, tone) AS (ym, same, prior)"
     )

@@ -11,6 +11,7 @@ from loantide.functions.dates import (
     days_of,
     month_key,
     month_starts_of,
+    next_month_key,
     parse_day_key,
     within,
 )
@@ -139,6 +140,11 @@ def monthly_tone(daily: DataFrame, **more: str) -> DataFrame:
     )
 
 
+def a_month_later(monthly: DataFrame) -> DataFrame:
+    """File each month's tone under the next month, which is when all of it is known."""
+    return derive(monthly, ym=next_month_key("ym"))
+
+
 def compare_weightings(
     news: DataFrame, states: DataFrame, period: Period = NEWS_PERIOD
 ) -> DataFrame:

@@ -11,9 +11,10 @@ from loantide.models.evaluation import Classifier
 from loantide.models.forest import RandomForest
 from loantide.models.holdout import Split, draw_splits
 from loantide.models.linear import LogisticClassifier, SupportVectorClassifier
+from loantide.models.metrics import calibration
 from loantide.models.scoring import score_loans
 from loantide.models.search import NEIGHBOUR_COUNTS
-from loantide.models.tree import DecisionTree
+from loantide.models.tree import DecisionTree, feature_importance
 from loantide.operators.loans import running
 from loantide.operators.modelling import modelling_table
 from loantide.plans.ingest import loan_stage
@@ -28,6 +29,11 @@ def logistic_classifier(spark: SparkSession, data_dir: str, c: float = 1.0) -> D
     return _predict_holdout(spark, data_dir, LogisticClassifier(c), "probability double")
 
 
+def logistic_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Whether test loans were repaid as often as the logistic classifier said, band by band."""
+    return calibration(logistic_classifier(spark, data_dir), bands)
+
+
 def linear_svc_classifier(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """The linear support-vector classifier's margin for each test loan."""
     return _predict_holdout(spark, data_dir, SupportVectorClassifier(c), "margin double")
@@ -57,6 +63,11 @@ def decision_tree_nodes(
     return model.node_table([feature.name for feature in prepared.encoding.features])
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features the tree of `decision_tree_nodes` relies on, and how much."""
+    return feature_importance(decision_tree_nodes(spark, data_dir))
+
+
 def knn_classifier(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = NEIGHBOUR_COUNTS
 ) -> DataFrame:

@@ -18,7 +18,12 @@ def logit_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logit_without_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression without news, in which loans from before the news begins count too."""
-    return inference.fit_logit(design(spark, data_dir, with_tone=False)).coefficients()
+    return inference.fit_logit(design(spark, data_dir, tone_month=None)).coefficients()
+
+
+def logit_with_prior_tone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression on the tone of the month before issue, which a lender could have known."""
+    return inference.fit_logit(design(spark, data_dir, tone_month="prior")).coefficients()
 
 
 def screen_features(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:

@@ -1,6 +1,7 @@
 """The modelling table, its encoding and splits, and reports on it."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,25 +15,37 @@ from loantide.runtime import materialize
 from loantide.scope import PREDICTORS, SEED
 from loantide.sources.tables import read_table
 
+# Which month's news a loan gets: that of its issue, as the study has it, the one before, or none.
+ToneMonth = Literal["issue", "prior"] | None
 
-def state_month_context(spark: SparkSession, data_dir: str, with_tone: bool = True) -> DataFrame:
+
+def state_month_context(
+    spark: SparkSession, data_dir: str, tone_month: ToneMonth = "issue"
+) -> DataFrame:
     """The economy and the news tone of each state and month, ready to be joined to loans."""
     panel = economy.macro_panel(*series_and_states(spark, data_dir))
-    if not with_tone:
+    if tone_month is None:
         return modelling.state_month_context(panel)
-    daily = tone.daily_tone(*news_and_states(spark, data_dir))
-    return modelling.state_month_context(panel, tone.monthly_tone(daily))
+    monthly = tone.monthly_tone(tone.daily_tone(*news_and_states(spark, data_dir)))
+    if tone_month == "prior":
+        monthly = tone.a_month_later(monthly)
+    return modelling.state_month_context(panel, monthly)
 
 
-def modelling_table(spark: SparkSession, data_dir: str, with_tone: bool = True) -> DataFrame:
+def modelling_table(
+    spark: SparkSession, data_dir: str, tone_month: ToneMonth = "issue"
+) -> DataFrame:
     """Finished loans with the economy and news tone of their state: the input of every model."""
     loans = loan_stage(read_table(spark, data_dir, "loans"))
-    return modelling.modelling_table(loans, state_month_context(spark, data_dir, with_tone))
+    return modelling.modelling_table(loans, state_month_context(spark, data_dir, tone_month))
 
 
 def modelling_table_without_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling table for a study without news, with the borrower and economy predictors."""
-    return modelling_table(spark, data_dir, with_tone=False)
+    """The modelling table for a study without news, with the borrower and economy predictors.
+
+    `loan_stage` and `Study` choose this form by themselves when daily tone is absent or empty.
+    """
+    return modelling_table(spark, data_dir, tone_month=None)
 
 
 def complete_cases(
@@ -42,9 +55,9 @@ def complete_cases(
     return modelling.complete_cases(modelling_table(spark, data_dir), predictors)
 
 
-def design(spark: SparkSession, data_dir: str, with_tone: bool = True) -> Design:
+def design(spark: SparkSession, data_dir: str, tone_month: ToneMonth = "issue") -> Design:
     """The complete cases, computed once and encoded for fitting."""
-    return Design.of(modelling_table(spark, data_dir, with_tone))
+    return Design.of(modelling_table(spark, data_dir, tone_month))
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,17 +34,18 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The LF-separated lines of the files under `folder`, as a table or as a stream.
+    """The lines of the files under `folder`, as a table or as a stream.
 
-    A filter on `file_name` prunes the listing, so the other files are never opened. `split_start`
-    is the byte at which a line's split begins. Invalid UTF-8 becomes U+FFFD, and a CR before the LF
-    stays in `line_text`.
+    Lines end at LF or CRLF, and invalid UTF-8 becomes U+FFFD. `split_start` is the byte at which a
+    line's split begins. A filter on `file_name` prunes the listing, so other files aren't opened.
     """
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    without_cr = "if(endswith(value, '\\r'), substr(bytes, 1, length(bytes) - 1), bytes)"
+    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return derive(text, bytes="binary(value)").selectExpr(
         "_metadata.file_path",
         "_metadata.file_name",
         "_metadata.file_block_start AS split_start",
-        "make_valid_utf8(value) AS line_text",
+        f"make_valid_utf8(string({without_cr})) AS line_text",
     )
 
 
@@ -56,11 +57,6 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return derive(lines, position="monotonically_increasing_id()")
 
 
-def without_carriage_return(line: str) -> str:
-    """SQL for a line without the CR of a CRLF line end."""
-    return f"if(endswith({line}, '\\r'), substr({line}, 1, length({line}) - 1), {line})"
-
-
 def number_lines(selected: DataFrame, all_lines: DataFrame) -> DataFrame:
     """Give `selected`, a subset of the materialized `all_lines`, its `line_no` within each file."""
     splits = all_lines.groupBy("file_path", "split_start").agg(

@@ -44,7 +44,7 @@ class ToneFromFiles(_ToneJob):
     ) -> StreamingQuery:
         """Process the files under `folder` that no earlier run has read."""
         watcher = progress.folder_watcher(self.states.sparkSession, files_per_batch)
-        lines = news_files.dated_text(text_files.read_lines(watcher, folder), self.period)
+        lines = news_files.daily_lines(text_files.read_lines(watcher, folder), self.period)
         return progress.start(lines.writeStream.foreachBatch(self.add_batch), self.output, every)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
