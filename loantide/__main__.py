@@ -17,7 +17,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command that they name."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("loantide").setLevel(logging.INFO)
     args.command(build_session(), args)
 
 

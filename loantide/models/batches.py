@@ -117,8 +117,13 @@ def probe_groups(
 
     Probes may crowd on one key. If `probe_count`, the most that a key could have, allows for that,
     crowded keys are found and salted by `probe_id`, and their group is copied to every salt.
-    Either table may be empty in a call.
+    A key without probes is skipped, and one without a group is given an empty table.
     """
+
+    def answer_any(group: pa.Table, asked: pa.Table) -> pa.Table:
+        return answer(group, asked) if asked.num_rows else pa.table({})
+
+    partitions = max(partitions, -(-probe_count // ROWS_PER_TASK))
     keys = [key]
     if probe_count > probes_per_task:
         keys.append("salt")
@@ -129,4 +134,4 @@ def probe_groups(
         groups = derive(groups.join(crowded, key, "left"), salt=every_salt)
         probes = derive(probes.join(crowded, key, "left"), salt=one_salt)
     left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (groups, probes))
-    return left.cogroup(right).applyInArrow(lambda group, rows: answer(group, rows), schema)
+    return left.cogroup(right).applyInArrow(answer_any, schema)

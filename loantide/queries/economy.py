@@ -1,5 +1,7 @@
 """Economic series and panels of states and local areas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loantide.functions.dates import parse_loan_date
@@ -7,13 +9,22 @@ from loantide.operators import economy
 from loantide.plans import refresh
 from loantide.scope import PANEL_PERIOD, Period
 from loantide.sources.saved_table import output_table
-from loantide.sources.tables import read_table
+from loantide.sources.tables import read_table, state_dimension
+
 
+def macro_panel(
+    spark: SparkSession,
+    data_dir: str,
+    states: Sequence[str] | None = None,
+    period: Period = PANEL_PERIOD,
+) -> DataFrame:
+    """Monthly unemployment, house prices and income with their lags, ordered by state and date.
 
-def macro_panel(spark: SparkSession, data_dir: str, period: Period = PANEL_PERIOD) -> DataFrame:
-    """Each state's monthly unemployment, house prices and income with lags, by state and date."""
-    panel = economy.macro_panel(*series_and_states(spark, data_dir), period=period)
-    return panel.orderBy("state_code", "month_start")
+    `states` are postal codes, by default those of the data folder.
+    """
+    series, listed = series_and_states(spark, data_dir)
+    regions = listed if states is None else state_dimension(spark, states)
+    return economy.macro_panel(series, regions, period=period).orderBy("state_code", "month_start")
 
 
 def state_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from loantide.models import tree
+from loantide.models import tree_growth
 from loantide.models.tree import DecisionTree
 from loantide.queries import classifiers
 from tests import brute_force
@@ -50,7 +50,7 @@ def test_every_node_is_split_best_or_has_a_reason_not_to_be(spark, loans, limits
     for path, depth, feature, threshold, rows, _ in nodes:
         own = members[path]
         allowed = rows >= limits.min_split and depth != limits.max_depth
-        best = brute_force.best_gain(own, model.cuts) if allowed else 0
+        best = brute_force.best_gain(own, model.grown.cuts) if allowed else 0
         assert (feature is not None) == (best > 1e-9)
         if feature is not None:
             goes_left = own.x[:, NAMES.index(feature)] <= threshold
@@ -60,11 +60,11 @@ def test_every_node_is_split_best_or_has_a_reason_not_to_be(spark, loans, limits
 def test_the_tree_is_the_same_however_the_work_is_divided(spark, loans, monkeypatch):
     frame = loans.frame(spark)
     in_large_tasks = rows_of(DecisionTree(5, 7).fit(frame).node_table(NAMES))
-    monkeypatch.setattr(tree, "_MAX_COLLECTED_CELLS", 2000)
-    monkeypatch.setattr(tree, "_NODES_PER_PARTITION", 2)
-    monkeypatch.setattr(tree, "_MAX_TRUNK_NODES", 30)
+    monkeypatch.setattr(tree_growth, "_MAX_COLLECTED_CELLS", 2000)
+    monkeypatch.setattr(tree_growth, "_NODES_PER_PARTITION", 2)
+    monkeypatch.setattr(tree_growth, "_MAX_TRUNK_NODES", 30)
     in_small_tasks = DecisionTree(5, 7, task_rows=20).fit(frame)
-    assert 15 < len(in_small_tasks.trunk) <= 30
+    assert 15 < len(in_small_tasks.grown.trunk) <= 30
     assert rows_of(in_small_tasks.node_table(NAMES)) == in_large_tasks
 
 
