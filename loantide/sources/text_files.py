@@ -2,7 +2,7 @@
 
 import io
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -10,21 +10,15 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from loantide.functions.sql import derive, named
+from loantide.runtime import session_settings
 from loantide.sources.filesystem import arrow_location
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """Have Spark list many paths with one task per core, not one per path, for a while."""
-    before = spark.conf.get(_LISTING_TASKS, None)
-    spark.conf.set(_LISTING_TASKS, before or spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_LISTING_TASKS)
+    return session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:

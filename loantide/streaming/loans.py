@@ -25,7 +25,7 @@ class ModellingRowsFromLoans:
         """Process a stream of raw loan rows."""
         rows = modelling_table(with_features(finished(loans)), self.context)
         writer = rows.writeStream.format("parquet").option("path", self._table_path)
-        return progress.start(writer, self.output, every)
+        return progress.start(loans.sparkSession, writer, self.output, every)
 
     def modelling_table(self) -> DataFrame:
         """The rows of all completed batches."""

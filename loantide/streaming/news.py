@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loantide.functions.sql import derive, named
 from loantide.operators import tone
@@ -20,6 +20,8 @@ _MONTHLY_SCHEMA = "ym string, state_code string, days_with_tone bigint, records
 
 @dataclass(frozen=True)
 class _ToneJob:
+    """What the tone jobs share: an output folder, the states under study and the period."""
+
     output: str
     states: DataFrame
     period: Period = NEWS_PERIOD
@@ -28,6 +30,9 @@ class _ToneJob:
         """One of the tables under `output`."""
         return SavedTable(self.states.sparkSession, f"{self.output}/{name}")
 
+    def _start(self, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+        return progress.start(self.states.sparkSession, writer, self.output, every)
+
     def _pooled_tone(self, *counts: str) -> DataFrame:
         """Daily tone from the totals that the batches have appended."""
         sums = {name: f"sum({name})" for name in ("records", "score_sum", *counts)}
@@ -45,7 +50,7 @@ class ToneFromFiles(_ToneJob):
         """Process the files under `folder` that no earlier run has read."""
         watcher = progress.folder_watcher(self.states.sparkSession, files_per_batch)
         lines = news_files.daily_lines(text_files.read_lines(watcher, folder), self.period)
-        return progress.start(lines.writeStream.foreachBatch(self.add_batch), self.output, every)
+        return self._start(lines.writeStream.foreachBatch(self.add_batch), every)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Save a batch's totals under its id, so that a replay replaces them."""
@@ -68,7 +73,7 @@ class ToneFromArchives(_ToneJob):
     def start(self, downloads: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a stream of archive rows, each `archive_id` once however often it comes."""
         unseen = archives.news_archives(downloads, self.period).dropDuplicates(["archive_id"])
-        return progress.start(unseen.writeStream.foreachBatch(self.add_batch), self.output, every)
+        return self._start(unseen.writeStream.foreachBatch(self.add_batch), every)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Save a batch's totals and failures under its id, so that a replay replaces them."""
@@ -103,7 +108,7 @@ class MonthlyToneFromRecords(_ToneJob):
         """Process a stream of news records."""
         totals = tone.region_totals(tone.locate(news), self.period)
         writer = totals.writeStream.outputMode("complete").foreachBatch(self.publish)
-        return progress.start(writer, self.output, every)
+        return self._start(writer, every)
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         """Replace the monthly table from the totals so far, which a replay merely does again."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from loantide.runtime import session_settings
 from loantide.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1000
@@ -22,7 +23,13 @@ def watch_table(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def start(writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None = None
+) -> StreamingQuery:
     """Run until the available input is done, or for good at an interval such as '10 minutes'."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+    # Every batch writes a state file per shuffle partition, and these jobs have little state. So
+    # they get one partition per core, and not the thousands that suit the session's batch jobs.
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+        return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()

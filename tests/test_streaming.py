@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loantide.queries import modelling
+from loantide.runtime import session_settings
 from loantide.streaming.loans import ModellingRowsFromLoans
 from loantide.streaming.news import MonthlyToneFromRecords, ToneFromArchives, ToneFromFiles
 from loantide.streaming.progress import watch_table
@@ -110,8 +111,12 @@ def test_late_records_revise_a_month_and_their_day_still_weighs_once(spark, stat
     job = MonthlyToneFromRecords(output, states)
     records = watch_table(spark, str(inbox), "news_records", files_per_batch=1)
     deliver(inbox, "news_records", [record(date(2014, 1, 1), "1"), record(date(2014, 1, 2), "8")])
-    job.start(records).awaitTermination()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 999}):
+        query = job.start(records)
+    query.awaitTermination()
     assert rows_of(job.monthly_tone()) == [("2014-01", "NY", 2, 2, 4.5)]
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numShufflePartitions"] == spark.sparkContext.defaultParallelism
 
     deliver(inbox, "news_records", [record(date(2016, 1, 1), "2")])
     deliver(inbox, "news_records", [record(date(2014, 1, 1), "3")])
