@@ -116,7 +116,7 @@ class Design:
         predictors = predictors or available_predictors(table)
         # Whole input files may hold no complete loan. Spreading by id evens out every later pass,
         # and sorting makes seeded fits independent of the order of the input.
-        spread = complete_cases(table, predictors).repartition("loan_id")
+        spread = complete_cases(table, predictors).hint("rebalance", "loan_id")
         cases, row_count = materialize_counted(spread.sortWithinPartitions("loan_id"))
         return cls(table, cases, row_count, Encoding.learn(cases, predictors))
 

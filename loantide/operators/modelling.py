@@ -21,7 +21,9 @@ def state_month_context(panel: DataFrame, monthly_tone: DataFrame | None = None)
     """
     context = panel
     if monthly_tone is not None:
-        context = derive(panel, ym=month_key("month_start")).join(monthly_tone, STATE_MONTH, "left")
+        # A shuffle join lets the panel be built while the news is still being scanned.
+        months = derive(panel, ym=month_key("month_start"))
+        context = months.join(monthly_tone.hint("merge"), STATE_MONTH, "left")
     shared = [f"{finite(name)} AS {name}" for name in available_predictors(context)]
     return broadcast_if_small(
         context.selectExpr(
