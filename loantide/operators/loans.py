@@ -6,7 +6,7 @@ from loantide.functions.dates import month_key, next_month_key, parse_loan_date
 from loantide.functions.numbers import finite, parse_percent, ratio
 from loantide.functions.sql import array, derive, literal
 from loantide.operators.tone import STATE_MONTH
-from loantide.runtime import broadcast_if_small
+from loantide.runtime import broadcast_if_small, materialize
 
 # Loan statuses as the lender writes them.
 REPAID = "Fully Paid"
@@ -108,8 +108,8 @@ def join_tone(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:
     whose key no loan has.
     """
     keyed = derive(loans, ym=month_key("issue_d"), state_code="addr_state")
-    tone = broadcast_if_small(monthly_tone.selectExpr(*STATE_MONTH, "tone", "'both' AS side"))
-    with_loans = keyed.join(tone, STATE_MONTH, "left").fillna({"side": "loan"})
+    tone = materialize(monthly_tone.selectExpr(*STATE_MONTH, "tone", "'both' AS side"))
+    with_loans = keyed.join(broadcast_if_small(tone), STATE_MONTH, "left").fillna({"side": "loan"})
     without_loans = tone.join(keyed.select(*STATE_MONTH).distinct(), STATE_MONTH, "left_anti")
     return with_loans.unionByName(derive(without_loans, side="'tone'"), allowMissingColumns=True)
 

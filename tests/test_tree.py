@@ -57,6 +57,13 @@ def test_every_node_is_split_best_or_has_a_reason_not_to_be(spark, loans, limits
             assert brute_force.gain(own.paid, goes_left) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("error", [-1e-14, 1e-14])
+def test_float_error_in_the_features_moves_no_loan_to_another_node(spark, loans, error):
+    nodes = rows_of(DecisionTree(5).fit(loans.frame(spark)).node_table(NAMES))
+    recomputed = Loans(loans.ids, loans.paid, loans.x * (1 + error) + error, NAMES)
+    assert_counts_are_exact(nodes, members_by_path(nodes, recomputed))
+
+
 def test_the_tree_is_the_same_however_the_work_is_divided(spark, loans, monkeypatch):
     frame = loans.frame(spark)
     in_large_tasks = rows_of(DecisionTree(5, 7).fit(frame).node_table(NAMES))
