@@ -74,8 +74,9 @@ def replace_cohort(table: SavedTable, folder: str, cohort: str) -> None:
     A download without any record is taken for a failed one and changes nothing.
     """
     download = read_cohorts(table.spark, folder, [cohort])
-    if not download.isEmpty():
-        table.replace_parts(finished_features(download), cleared=[cohort])
+    cohort_present, has_records = materialize_counted(download.select("cohort").distinct())
+    if has_records:
+        table.replace_parts(finished_features(download), cleared=cohort_present)
 
 
 def save_series(table: SavedTable, series: DataFrame, buckets: int = BUCKETS) -> None:
@@ -109,6 +110,7 @@ def latest_fetches(revisions: DataFrame) -> DataFrame:
 def apply_revisions(series: DataFrame, revisions: DataFrame) -> DataFrame:
     """The observations as they stand after `revisions`, without saving anything."""
     versions = series.unionByName(revisions, allowMissingColumns=True)
+    # A staged observation has no fetch time, and counts as older than any revision.
     staged_first = "coalesce(fetched_at, TIMESTAMP_NTZ '0000-01-01 00:00:00')"
     return versions.groupBy(*_OBSERVATION).agg(
         *named(obs_value=f"max_by(obs_value, {staged_first})")

@@ -11,12 +11,11 @@ import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loantide.functions.sql import derive
+from loantide.functions.sql import derive, full_match
 from loantide.runtime import scratch_folder, small_frame
 from loantide.sources import filesystem
 
@@ -65,8 +64,7 @@ class SavedTable:
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
         """The saved rows of only those parts that `rows` fall into."""
         version = self._current()
-        touched = rows.selectExpr(_part_name(version.part_by)).distinct().collect()
-        return self._read(version, {name for (name,) in touched} & version.folders.keys())
+        return self._read(version, _parts_of(rows, version.part_by) & version.folders.keys())
 
     def replace(self, rows: DataFrame, part_by: str | None = None, run: str | None = None) -> None:
         """Make `rows` the whole table.
@@ -82,14 +80,14 @@ class SavedTable:
         )
 
     def replace_parts(
-        self, rows: DataFrame, cleared: Iterable[str] = (), run: str | None = None
+        self, rows: DataFrame, cleared: DataFrame | None = None, run: str | None = None
     ) -> None:
         """Exchange the parts that `rows` fall into; the files of all others stay as they are.
 
-        Parts named in `cleared` lose their old rows even if `rows` has none for them.
+        Parts that `cleared` falls into lose their old rows even if `rows` has none for them.
         """
         old = self._current()
-        dropped = set(cleared)
+        dropped = set() if cleared is None else _parts_of(cleared, old.part_by)
         kept = {name: folder for name, folder in old.folders.items() if name not in dropped}
         written = self._write(rows.select(StructType.fromJson(old.schema).names), old.part_by)
         runs = old.runs + [run] if run else old.runs
@@ -118,7 +116,7 @@ class SavedTable:
         parted = derive(rows, **{_PART_COLUMN: _part_name(part_by)}).hint("rebalance", _PART_COLUMN)
         parted.write.partitionBy(_PART_COLUMN).parquet(target)
         return {
-            unquote(name.partition("=")[2]): f"{folder}/{name}"
+            name.partition("=")[2]: f"{folder}/{name}"
             for name in filesystem.list_names(self.spark, target)
             if name.startswith(_PART_COLUMN)
         }
@@ -151,5 +149,11 @@ def output_table(spark: SparkSession, output: str | None, name: str) -> SavedTab
     return SavedTable(spark, f"{output}/{name}" if output else scratch_folder(spark, name))
 
 
+def _parts_of(rows: DataFrame, part_by: str) -> set[str]:
+    return {name for (name,) in rows.selectExpr(_part_name(part_by)).distinct().collect()}
+
+
 def _part_name(part_by: str) -> str:
-    return f"coalesce(nullif(CAST({part_by} AS STRING), ''), 'none')"
+    """SQL for a part's folder name: its value if any file system takes that, or else a hash."""
+    value = f"coalesce(string({part_by}), '')"
+    return f"if({full_match(value, '[0-9a-z_-]{1,30}')}, {value}, md5({value}))"

@@ -44,20 +44,20 @@ def test_a_stopped_write_changes_nothing(spark, table):
     assert not table.exists()
     table.replace(frame(spark, ("a", 1)), part_by="part")
     with pytest.raises(PySparkException):
-        table.replace_parts(broken, cleared=["a"], run="second")
+        table.replace_parts(broken, cleared=table.read(), run="second")
     assert rows_of(table.read()) == [("a", 1)]
     assert not table.has_run("second")
 
 
 def test_parts_are_exchanged_one_by_one(spark, table):
-    rows = [(None, 0), ("01", 1), ("a/b=c%", 2), ("gone", 3), ("kept", 4)]
+    rows = [(None, 0), ("0é" * 200, 1), ("a/b=c%", 2), ("gone", 3), ("kept", 4)]
     table.replace(frame(spark, *rows), part_by="part")
     assert rows_of(table.read()) == rows
     update = frame(spark, ("a/b=c%", 20), ("new", 5))
     assert rows_of(table.read_parts_of(update)) == [("a/b=c%", 2)]
 
     files = set(table.read().inputFiles())
-    table.replace_parts(update.select("x", "part"), cleared=["gone"], run="update")
+    table.replace_parts(update.select("x", "part"), cleared=frame(spark, ("gone", 0)), run="update")
     assert rows_of(table.read(), "x") == [(0,), (1,), (4,), (5,), (20,)]
     assert len(files & set(table.read().inputFiles())) == 3
     assert table.has_run("update")
