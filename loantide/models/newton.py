@@ -17,18 +17,24 @@ from loantide.models.batches import feature_matrix, reduce_batches
 
 MAX_PASSES = 100
 
-# A step that moves no loan's margin by more than this ends the search.
+# The search ends when no feature's part in any loan's margin changes by more than this share.
 _TOLERANCE = 1e-6
 # Below this eigenvalue, a Hessian scaled to a unit diagonal is singular up to float error.
 _SINGULAR = 1e-12
+# An objective that rises by less than this share has only been summed in another order.
+_SUM_ERROR = 1e-11
 
 
 @dataclass(frozen=True)
 class Loss:
-    """A convex loss of the margin, which is positive for a loan on the right side."""
+    """A convex loss of the margin, which is positive for a loan on the right side.
+
+    A total below one loan's loss `on_the_boundary` proves that the labels are fully separated.
+    """
 
     value_slope_curvature: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
     best_intercept: Callable[[float], float]
+    on_the_boundary: float
 
 
 def _logistic(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,8 +49,8 @@ def _squared_hinge(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return shortfall**2, -2 * shortfall, 2.0 * (shortfall > 0)
 
 
-LOGISTIC = Loss(_logistic, lambda paid_share: np.log(paid_share / (1 - paid_share)))
-SQUARED_HINGE = Loss(_squared_hinge, lambda paid_share: 2 * paid_share - 1)
+LOGISTIC = Loss(_logistic, lambda paid_share: np.log(paid_share / (1 - paid_share)), np.log(2))
+SQUARED_HINGE = Loss(_squared_hinge, lambda paid_share: 2 * paid_share - 1, 1.0)
 
 
 @dataclass(frozen=True)
@@ -120,10 +126,9 @@ def _derivatives(requests: dict, batch: pa.RecordBatch) -> dict:
     features, sign = feature_matrix(batch), 2.0 * batch["paid"].to_numpy() - 1
     answers = {}
     for number, (problem, coefficients, centre) in requests.items():
-        x = features[:, problem.columns]
-        margin = sign * (coefficients[0] + x @ coefficients[1:])
+        centred = np.column_stack([np.ones(len(sign)), features[:, problem.columns] - centre])
+        margin = sign * (centred @ coefficients)
         value, slope, curvature = problem.loss.value_slope_curvature(margin)
-        centred = np.column_stack([np.ones(len(x)), x - centre])
         weighted = centred * np.sqrt(curvature)[:, None]
         answers[number] = (value.sum(), (sign * slope) @ centred, weighted.T @ weighted)
     return answers
@@ -134,38 +139,51 @@ def _add_derivatives(a: dict, b: dict) -> dict:
 
 
 def _search(problem: Problem, summary: FeatureSummary) -> Generator[tuple, tuple, Solution]:
-    """Damped Newton steps. Yields each point to evaluate and is sent its derivatives."""
+    """Damped Newton steps. Yields centred coefficients and the centre, and is sent derivatives."""
     columns, rows = problem.columns, summary.rows.sum()
     centre = summary.totals.sum(axis=0)[columns] / rows
-    span = np.r_[1.0, (summary.highs.max(axis=0) - summary.lows.min(axis=0))[columns]]
-    ridge = np.r_[0.0, np.full(len(columns), problem.penalty)]
-    best = np.r_[problem.loss.best_intercept(summary.rows[1] / rows), np.zeros(len(columns))]
-    step, lowest = np.zeros_like(best), np.inf
-    covariance = np.full((len(best), len(best)), np.nan)
+    span = np.append(1.0, (summary.highs.max(axis=0) - summary.lows.min(axis=0))[columns])
+    ridge = np.append(0.0, np.full(len(columns), problem.penalty))
+    best = np.append(problem.loss.best_intercept(summary.rows[1] / rows), np.zeros(len(columns)))
+    step, inverse, lowest = np.zeros_like(best), np.full((len(best), len(best)), np.nan), np.inf
 
     for _ in range(MAX_PASSES):
         point = best + step
         loss, gradient, hessian = yield point, centre
         objective = loss + ridge @ point**2 / 2
-        if not objective <= lowest * (1 + 1e-12):
-            step /= 2
-            continue
-        best, lowest = point, objective
+        gradient, hessian = gradient + ridge * point, hessian + np.diag(ridge)
         if not np.isfinite(hessian).all():
             break
-        inverse, singular = _invert(hessian + np.diag(ridge))
-        if singular and not problem.penalty:
+        if objective > lowest * (1 + _SUM_ERROR):
+            step = _shorten(step, gradient, hessian)
+            continue
+        best, lowest = point, objective
+        inverse, singular = _invert(hessian)
+        if not problem.penalty and (singular or loss < problem.loss.on_the_boundary):
             break
-        centred_step = -inverse @ (gradient + ridge * best)
-        uncentre = np.eye(len(best))
-        uncentre[0, 1:] = -centre
-        step, covariance = uncentre @ centred_step, uncentre @ inverse @ uncentre.T
-        if np.all(np.abs(centred_step) * span <= _TOLERANCE * np.maximum(1, np.abs(best) * span)):
-            return Solution(best + step, covariance, float(lowest), converged=True)
+        step = -inverse @ gradient
+        if np.all(np.abs(step) * span <= _TOLERANCE * np.maximum(1, np.abs(best) * span)):
+            return _uncentred(best + step, inverse, centre, lowest, converged=True)
         if hessian[0, 0]:
             # Centring on the loans that carry weight keeps outliers from ruining the conditioning.
-            centre = centre + hessian[0, 1:] / hessian[0, 0]
-    return Solution(best, covariance, float(lowest), converged=False)
+            previous, centre = centre, centre + hessian[0, 1:] / hessian[0, 0]
+            best[0] += best[1:] @ (centre - previous)
+            step[0] += step[1:] @ (centre - previous)
+    return _uncentred(best, inverse, centre, lowest, converged=False)
+
+
+def _shorten(step: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """At most half of a step that went too far; less if the derivatives at its end say so."""
+    slope, curvature = gradient @ step, step @ hessian @ step
+    return step * (1 - slope / curvature if curvature / 2 < slope < curvature else 0.5)
+
+
+def _uncentred(
+    point: np.ndarray, inverse: np.ndarray, centre: np.ndarray, objective: float, converged: bool
+) -> Solution:
+    shift = np.eye(len(point))
+    shift[0, 1:] = -centre
+    return Solution(shift @ point, shift @ inverse @ shift.T, float(objective), converged)
 
 
 def _invert(hessian: np.ndarray) -> tuple[np.ndarray, bool]:
