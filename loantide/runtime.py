@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from loantide.filesystem import qualify
 from loantide.functions.sql import identifier, named
-from loantide.sources.filesystem import qualify
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -81,15 +81,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the executors for repeated passes, unless the caller already does."""
+def cached(rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
+    """Keep `rows`, or only some `columns`, in the executors for a while, unless the caller does."""
+    kept = rows.select(*columns) if columns else rows
     if rows.is_cached:
-        yield rows
+        yield kept
         return
     try:
-        yield rows.persist()
+        yield kept.persist()
     finally:
-        rows.unpersist()
+        kept.unpersist()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

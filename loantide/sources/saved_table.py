@@ -15,9 +15,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loantide import filesystem
 from loantide.functions.sql import derive, full_match
 from loantide.runtime import scratch_folder, small_frame
-from loantide.sources import filesystem
 
 _PART_COLUMN = "table_part"
 _WHOLE = ""

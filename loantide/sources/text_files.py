@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from loantide.filesystem import arrow_location
 from loantide.functions.sql import derive, named
 from loantide.runtime import session_settings
-from loantide.sources.filesystem import arrow_location
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 

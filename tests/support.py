@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loantide.sources import filesystem
+from loantide import filesystem
 from loantide.sources.news_files import FIELDS
 from loantide.sources.saved_table import SavedTable
 from loantide.sources.tables import SCHEMAS, table_path
