@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import random
 import zipfile
 from datetime import date
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 
 from loantide.plans import ingest
 from loantide.scope import Period
-from loantide.sources import archives
+from loantide.sources import archives, text_files
 from tests.support import rows_of, staged, write_files, zipped
 
 SOUND = zipped(("a.txt", "first\n"), ("b.txt", "checked\n"), method=zipfile.ZIP_STORED)
@@ -79,6 +80,15 @@ def test_no_member_name_escapes_the_target_or_overwrites_another(spark, tmp_path
     assert len(contents(tmp_path)) == len(written) + 1
 
 
+def test_unpacked_files_read_back_as_the_lines_of_their_archive(spark, tmp_path):
+    troublesome = b"\n\r\x00a\x80\x90\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xf5\xff"
+    content = bytes(random.Random(10).choices(troublesome, k=40_000)) + b"\n"
+    listed = archives.list_archives(spark, downloads(tmp_path, [zipped(("noise", content))]))
+    archives.unpack(listed, str(tmp_path / "target"))
+    from_files = text_files.scan_lines(spark, str(tmp_path / "target"))
+    assert rows_of(from_files, "line_text") == rows_of(archives.archive_lines(listed), "line_text")
+
+
 def test_only_wanted_archives_are_unpacked(spark, tmp_path):
     names = ["20140101.gkg.csv", "20140102.gkg.csv", "20140101.gkgcounts.csv", "cohort_b_2.csv"]
     folder = write_files(tmp_path / "flat", {f"{name}.zip": zipped((name, "x")) for name in names})
