@@ -100,6 +100,11 @@ def invalid_fields(loans: DataFrame) -> DataFrame:
     )
 
 
+def with_state_month(loans: DataFrame) -> DataFrame:
+    """Add `ym` and `state_code`, the key by which parsed loans meet monthly tone."""
+    return derive(loans, ym=month_key("issue_d"), state_code="addr_state")
+
+
 def join_tone(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:
     """Full outer join of parsed loans and monthly tone on state and issue month.
 
@@ -107,7 +112,7 @@ def join_tone(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:
     join would shuffle every loan to its state and month, so this is a left join plus the tone rows
     whose key no loan has.
     """
-    keyed = derive(loans, ym=month_key("issue_d"), state_code="addr_state")
+    keyed = with_state_month(loans)
     tone = materialize(monthly_tone.selectExpr(*STATE_MONTH, "tone", "'both' AS side"))
     with_loans = keyed.join(broadcast_if_small(tone), STATE_MONTH, "left").fillna({"side": "loan"})
     without_loans = tone.join(keyed.select(*STATE_MONTH).distinct(), STATE_MONTH, "left_anti")
@@ -125,6 +130,6 @@ def with_prior_tone(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:
     )
     tones = both_months.groupBy(*STATE_MONTH).max("same", "prior")
     tones = tones.toDF(*STATE_MONTH, "same_month_tone", "prior_month_tone")
-    keyed = derive(loans, ym=month_key("issue_d"), state_code="addr_state")
+    keyed = with_state_month(loans)
     joined = keyed.join(broadcast_if_small(tones), STATE_MONTH, "left").drop(*STATE_MONTH)
     return derive(joined, tone_change="same_month_tone - prior_month_tone")

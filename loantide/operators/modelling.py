@@ -52,6 +52,11 @@ def modelling_table(labelled: DataFrame, context: DataFrame) -> DataFrame:
     )
 
 
+def with_tone_column(table: DataFrame) -> DataFrame:
+    """A modelling table for readers that always expect `tone`; it is null if there was no news."""
+    return table if "tone" in table.columns else derive(table, tone="double(NULL)")
+
+
 def available_predictors(rows: DataFrame) -> tuple[str, ...]:
     """The study's predictors that `rows` has as columns, in model order."""
     columns = set(rows.columns)

@@ -78,7 +78,7 @@ def loan_stage(loans: DataFrame, daily_tone: DataFrame | None = None) -> DataFra
     """Finished loans with their fields, label and features, outer-joined to any monthly tone."""
     labelled = loan_ops.with_features(loan_ops.finished(loans))
     if not has_tone(daily_tone):
-        return labelled
+        return loan_ops.with_state_month(labelled)
     return loan_ops.join_tone(labelled, tone.monthly_tone(daily_tone))
 
 

@@ -94,14 +94,20 @@ class SavedTable:
         self._publish(_Version(old.number + 1, old.schema, old.part_by, kept | written, runs))
 
     def append(self, rows: DataFrame, run: str | None = None) -> None:
-        """Add `rows` as a part of their own. Repeating a named run replaces them instead."""
+        """Add `rows` as a part of their own. Repeating a named run replaces them instead.
+
+        Once no run can be repeated any more, `replace(read())` folds all parts into one.
+        """
         old = self._latest() or _Version(0, rows.schema.jsonValue(), None, {}, [])
         folder = self._write(rows, None)[_WHOLE]
         folders = old.folders | {run or folder: folder}
         self._publish(_Version(old.number + 1, old.schema, None, folders, old.runs))
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the current version doesn't use: older or unfinished writes."""
+        """Data folders that the current version doesn't use: older or unfinished writes.
+
+        Of the version files, only the newest is ever read.
+        """
         live = {folder.partition("/")[0] for folder in self._current().folders.values()}
         names = set(filesystem.list_names(self.spark, self.path)) - live
         return [f"{self.path}/{name}" for name in sorted(names) if name.startswith("data-")]
