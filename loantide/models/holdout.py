@@ -68,6 +68,7 @@ def draw_splits(
     if repetitions < 1 or not 0 < train_share < 1:
         raise ValueError("need at least one repetition and a training share between 0 and 1")
     splits = {number: Split(seed, number) for number in range(1, repetitions + 1)}
+    # For each repetition whose cut is still open, the length of the prefixes to count next.
     digits = dict.fromkeys(splits, _DIGITS_PER_PASS)
     while digits:
         counted = _count_prefixes(cases, [(splits[number], digits[number]) for number in digits])

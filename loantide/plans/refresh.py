@@ -11,11 +11,12 @@ from loantide.functions.numbers import finite
 from loantide.functions.sql import derive, literal, named
 from loantide.operators import economy, tone
 from loantide.operators.loans import finished_features
-from loantide.runtime import materialize, materialize_counted
+from loantide.runtime import materialize, materialize_counted, small_frame
 from loantide.scope import NEWS_PERIOD, PANEL_PERIOD, Period
 from loantide.sources.loan_files import read_cohorts
 from loantide.sources.saved_table import SavedTable
 
+# Series and panels are saved in this many parts by default, so that a small update rewrites few.
 BUCKETS = 16
 
 _OBSERVATION = ["series_id", "obs_date"]
@@ -74,9 +75,9 @@ def replace_cohort(table: SavedTable, folder: str, cohort: str) -> None:
     A download without any record is taken for a failed one and changes nothing.
     """
     download = read_cohorts(table.spark, folder, [cohort])
-    cohort_present, has_records = materialize_counted(download.select("cohort").distinct())
-    if has_records:
-        table.replace_parts(finished_features(download), cleared=cohort_present)
+    if not download.isEmpty():
+        replaced = small_frame(table.spark, [(cohort,)], "cohort string")
+        table.replace_parts(finished_features(download), cleared=replaced)
 
 
 def save_series(table: SavedTable, series: DataFrame, buckets: int = BUCKETS) -> None:
@@ -132,6 +133,7 @@ def refresh_panel(
 ) -> DataFrame:
     """Rebuild the saved panel rows of the regions with revisions, and return those that changed.
 
+    `series` must already hold any earlier revisions that aren't passed again in `revisions`.
     `merge_action` says whether a returned row was 'inserted' or 'updated'.
     """
     revised = materialize(economy.select_series(revisions, regions, key).select(key).distinct())
