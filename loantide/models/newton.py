@@ -18,7 +18,8 @@ from loantide.models.batches import feature_matrix, reduce_batches
 MAX_PASSES = 100
 
 # The search ends when no feature's part in any loan's margin changes by more than this share.
-_TOLERANCE = 1e-6
+# Standard errors come from the point before that last step, so it bounds their error too.
+_TOLERANCE = 1e-9
 # Below this eigenvalue, a Hessian scaled to a unit diagonal is singular up to float error.
 _SINGULAR = 1e-12
 # An objective that rises by less than this share has only been summed in another order.
