@@ -38,10 +38,8 @@ class Island:
         return len(fills), -int(fills @ fills)
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best fit by decreasing size, and the same in more and more disturbed orders."""
-        noise = self.chance.standard_normal((count, len(self.sizes))) * self.capacity / 100
-        orders = np.argsort(np.arange(count)[:, None] * noise - self.sizes, kind="stable")
-        return [self._best_fit(order) for order in orders]
+        """Best fit by decreasing size, and random packings with many exactly full bins to give."""
+        return [self._best_fit_decreasing(), *(self._exact_fills() for _ in range(count - 1))]
 
     def evolve(self, population: list[np.ndarray], size: int, children: int) -> list[np.ndarray]:
         """The `size` fittest after breeding that many children, fittest first.
@@ -84,8 +82,9 @@ class Island:
     def _fills(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing, self.sizes).astype(np.int64)
 
-    def _best_fit(self, order: np.ndarray) -> np.ndarray:
-        """Pack all items in that order. Bit `r` of `rooms` says that some bin has room `r` left."""
+    def _best_fit_decreasing(self) -> np.ndarray:
+        """Bit `r` of `rooms` says that some bin has room `r` left."""
+        order = np.argsort(-self.sizes, kind="stable")
         by_room: list[list[int]] = [[] for _ in range(self.capacity + 1)]
         rooms, opened, chosen = 0, 0, []
         for size in self.sizes[order].tolist():
@@ -103,6 +102,30 @@ class Island:
         packing[order] = chosen
         return packing
 
+    def _exact_fills(self) -> np.ndarray:
+        """Open each bin with the largest item left, and fill it exactly if one or two more can.
+
+        Bit `s` of `stock` says that an item of size `s` is left. `mirrored` has its bits reversed.
+        """
+        left: list[list[int]] = [[] for _ in range(self.capacity + 1)]
+        for item, size in enumerate(self.sizes.tolist()):
+            left[size].append(item)
+        stock = sum(1 << size for size, items in enumerate(left) if items)
+        mirrored = sum(1 << self.capacity - size for size, items in enumerate(left) if items)
+        packing = np.empty(len(self.sizes), np.int64)
+        for number, share in enumerate(self.chance.uniform(0.5, 1, len(packing)).tolist()):
+            room = self.capacity
+            while choices := stock & (2 << room) - 1:
+                halves = choices & mirrored >> self.capacity - room
+                if halves and room < self.capacity and not left[room]:
+                    choices = halves & (2 << int(share * room)) - 1 or halves
+                size = choices.bit_length() - 1
+                packing[left[size].pop()] = number
+                room -= size
+                if not left[size]:
+                    stock, mirrored = stock ^ 1 << size, mirrored ^ 1 << self.capacity - size
+        return packing
+
     def _repack(self, packing: np.ndarray) -> np.ndarray:
         """Best-fit the displaced items, largest first, and number the bins without gaps.
 

@@ -90,8 +90,8 @@ class WordEncoder(Encoder):
             and not parts["model"].get("continuing_subword_prefix")
             and not parts["model"].get("end_of_word_suffix")
             and not any(
-                added["lstrip"] or added["rstrip"] or added["single_word"] or " " in added["content"]
-                for added in parts["added_tokens"]
+                it["lstrip"] or it["rstrip"] or it["single_word"] or " " in it["content"]
+                for it in parts["added_tokens"]
             )
         )
 

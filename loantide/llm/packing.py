@@ -32,7 +32,7 @@ class Evolution:
     islands: int = 3
     population: int = 4
     epochs: int = 3
-    children: int = 20
+    children: int = 40
     seed: int = 0
 
     def __post_init__(self) -> None:
