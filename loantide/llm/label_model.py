@@ -4,6 +4,9 @@ Given the class, each voter depends on at most one other voter. These dependenci
 with the most conditional mutual information (Chow and Liu), so two voters that echo each other
 aren't counted as two witnesses. Expectation maximisation fits the tree and its probabilities to
 counts of vote patterns. Patterns whose label is known keep it.
+
+A few votes can't tell voters that agree on the truth from voters that err together. So voters are
+taken for independent until many documents say otherwise.
 """
 
 from dataclasses import dataclass
@@ -12,6 +15,8 @@ import numpy as np
 
 _SMOOTHING = 0.25
 _ROUNDS = 30
+# Independence weighs as much as this many documents.
+_INDEPENDENCE = 50
 
 
 @dataclass(frozen=True)
@@ -48,10 +53,10 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of votes."""
         log_joint = np.log(self.joint[:, 0, 0].sum((1, 2)))[:, None] + np.zeros(len(votes))
+        rates = self.firing_rates
         for voter, parent in enumerate(self.parents):
-            table = self.joint[:, voter, parent]
-            if voter == parent:
-                table = table.sum(2, keepdims=True).repeat(2, axis=2)
+            alone = np.column_stack([1 - rates[:, voter], rates[:, voter]])[..., None]
+            table = self.joint[:, voter, parent] * (voter != parent) + _INDEPENDENCE * alone
             given_parent = table / table.sum(1, keepdims=True)
             log_joint += np.log(given_parent[:, votes[:, voter], votes[:, parent]])
         return np.exp(log_joint[1] - np.logaddexp(*log_joint))
