@@ -13,12 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from loantide.llm.execution import Staged, arrow_schema, numbers, stage
+from loantide.llm.execution import arrow_schema, numbers, stage
 from loantide.llm.words import bounds_of
 from loantide.runtime import partitions_for
 
-BLOCK_BYTES = 32 << 20
-
 _PASSES_PER_ROUND = 3
 _SMALL_GAP = 0.01
 
@@ -32,18 +30,17 @@ class Separator:
 
 
 def fit_hinge(
-    examples: Staged, scales: np.ndarray, cost: float, rounds: int, block_bytes: int = BLOCK_BYTES
+    examples: DataFrame, scales: np.ndarray, cost: float, rounds: int, block_count: int
 ) -> Separator:
     """Minimise |w|^2 / 2 + cost * sum(max(0, 1 - y w.x)) over `examples(draw, label, features)`.
 
     An example has the value `scales[f]` at each of its distinct `features`, and `draw` is a hash
     that deals it to a block. Descent takes `rounds`, or fewer if the duality gap closes.
     """
-    count = max(-(-examples.size // block_bytes), 1)
-    blocks = stage(_blocks(examples.rows, count)).rows
+    blocks = stage(_blocks(examples, block_count)).rows
     weights, duals = np.zeros(len(scales)), {}
     for finished in range(rounds + 1):
-        results = _round(blocks, count, scales, cost, weights, duals)
+        results = _round(blocks, block_count, scales, cost, weights, duals)
         primal = weights @ weights / 2 + cost * sum(result.loss for result in results)
         dual = sum(values.sum() for values in duals.values()) - weights @ weights / 2
         gap = float((primal - dual) / primal) if primal else 0.0

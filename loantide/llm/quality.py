@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from loantide.functions.sql import named
 from loantide.llm.corpus import label_lookup, texts
-from loantide.llm.execution import lists, map_slabs, numbers, stage, text_score
+from loantide.llm.execution import lists, map_slabs, numbers, stage, sum_slabs, text_score
 from loantide.llm.hinge import fit_hinge
 from loantide.llm.words import Words, bounds_of, mix, ranges, run_sets, run_sums
 
-MAX_EXAMPLES = 30_000
+MAX_EXAMPLES = 20_000
 
 # Words and shapes are hashed apart, so that the many words don't drown the few shapes.
 _WORD_BITS, _SHAPE_BITS = 18, 16
 _BIAS = (1 << _WORD_BITS) + (1 << _SHAPE_BITS)
+_BLOCK_BYTES = 32 << 20
 _CALIBRATION_FOLDS = 5
 _PRIOR_SIGMOID = np.array([3.0, 0.0])
 _OTHER_LETTERS = string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
@@ -72,13 +73,14 @@ def fit_quality(
 
     labelled = texts(docs).join(label_lookup(labels), "doc_id")
     labelled = labelled.selectExpr("xxhash64(text) AS draw", "label", "text")
-    examples = stage(map_slabs(labelled, featurize, "draw bigint, label int, features array<int>"))
-    is_drawn = F.expr(f"pmod(draw, {max(examples.count, 1)}) < {max_examples}")
+    is_drawn = F.expr(f"pmod(draw, {max(labelled.count(), 1)}) < {max_examples}")
     is_spared = is_drawn & F.expr(f"pmod(hash(draw), {_CALIBRATION_FOLDS}) = 0")
+    ratios = _log_count_ratios(labelled.where(~is_spared))
 
-    ratios = _log_count_ratios(examples.rows.where(~is_spared))
-    training = stage(examples.rows.where(is_drawn & ~is_spared).distinct())
-    separator = fit_hinge(training, ratios, cost, rounds)
+    schema = "draw bigint, label int, features array<int>"
+    examples = stage(map_slabs(labelled.where(is_drawn).distinct(), featurize, schema))
+    blocks = max(-(-examples.size // _BLOCK_BYTES), 1)
+    separator = fit_hinge(examples.rows.where(~is_spared), ratios, cost, rounds, blocks)
     weights = separator.weights * ratios
     slope, intercept = _calibrate(examples.rows.where(is_spared), weights)
     weights *= slope
@@ -120,17 +122,20 @@ def _shapes(some: Sequence[bytes], words: Words) -> np.ndarray:
     return first << np.uint64(16) | before_last << np.uint64(8) | last
 
 
-def _log_count_ratios(examples: DataFrame) -> np.ndarray:
+def _log_count_ratios(labelled: DataFrame) -> np.ndarray:
     """Per feature, the log of its share among good texts over its share among bad ones.
 
     Both shares get the same smoothing, so a feature that was hardly seen stays near 0.
     """
-    table = (
-        examples.selectExpr("label", "explode(features) AS feature")
-        .groupBy("feature")
-        .agg(*named(bad="count_if(label = 0)", good="count_if(label = 1)"))
-        .toArrow()
-    )
+
+    def count(batch: pa.RecordBatch, some: list[bytes]) -> list:
+        features, bounds = ngram_sets(some)
+        is_good = np.repeat(numbers(batch["label"]) == 1, np.diff(bounds))
+        bad, good = (np.bincount(features[own], minlength=_BIAS + 1) for own in (~is_good, is_good))
+        seen = np.flatnonzero(bad + good > 0)
+        return [seen, bad[seen], good[seen]]
+
+    table = sum_slabs(labelled, count, "feature bigint, bad bigint, good bigint").toArrow()
     counts = np.zeros((2, _BIAS + 1))
     counts[:, numbers(table["feature"])] = numbers(table["bad"]), numbers(table["good"])
     sizes = np.maximum(counts[:, _BIAS:], 1)
@@ -149,8 +154,7 @@ def _calibrate(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
         bounds = bounds_of(numbers(features.value_lengths()))
         return pa.array(run_sums(shared.value[numbers(features.flatten())], bounds))
 
-    margins = examples.select("draw", "label", margin("features").alias("margin"))
-    table = margins.distinct().toArrow()
+    table = examples.select("label", margin("features").alias("margin")).toArrow()
     inputs = np.column_stack([numbers(table["margin"]), np.ones(len(table))])
     fitted = _PRIOR_SIGMOID
     for _ in range(100):

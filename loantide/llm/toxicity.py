@@ -27,7 +27,7 @@ from loantide.llm.voters import STANDARD_VOTERS, Jury, Lexicon, TermList, Voter,
 from loantide.llm.words import Words, mix, run_sets, run_sums
 from loantide.runtime import small_frame
 
-MAX_EXAMPLES = 40_000
+MAX_EXAMPLES = 20_000
 MAX_TERMS = 8192
 MAX_VOTERS = 20
 
