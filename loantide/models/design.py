@@ -13,9 +13,6 @@ from loantide.runtime import materialize_counted
 
 INTERCEPT = "intercept"
 
-# Every level is a column of a dense matrix, so a category with more of them is a mistake.
-MAX_LEVELS = 1000
-
 
 @dataclass(frozen=True)
 class Feature:
@@ -51,10 +48,7 @@ class Encoding:
         }
         if levels:
             pairs = cases.unpivot([], list(levels), "predictor", "level").distinct()
-            found = pairs.orderBy("level").limit(MAX_LEVELS + 1).collect()
-            if len(found) > MAX_LEVELS:
-                raise ValueError(f"{', '.join(levels)} have more than {MAX_LEVELS} levels")
-            for predictor, level in found:
+            for predictor, level in sorted(pairs.collect()):
                 levels[predictor].append(level)
         return cls(tuple(predictors), levels)
 
@@ -111,12 +105,17 @@ class Design:
     encoding: Encoding
 
     @classmethod
-    def of(cls, table: DataFrame, predictors: Sequence[str] | None = None) -> "Design":
-        """Prepare a modelling table for fitting on `predictors`, by default all that it has."""
+    def of(
+        cls, table: DataFrame, predictors: Sequence[str] | None = None, keep: Sequence[str] = ()
+    ) -> "Design":
+        """Prepare a modelling table for fitting on `predictors`, by default all that it has.
+
+        The columns in `keep` stay with the cases without becoming features.
+        """
         predictors = predictors or available_predictors(table)
         # Whole input files may hold no complete loan. Spreading by id evens out every later pass,
         # and sorting makes seeded fits independent of the order of the input.
-        spread = complete_cases(table, predictors).hint("rebalance", "loan_id")
+        spread = complete_cases(table, predictors, keep).hint("rebalance", "loan_id")
         cases, row_count = materialize_counted(spread.sortWithinPartitions("loan_id"))
         return cls(table, cases, row_count, Encoding.learn(cases, predictors))
 

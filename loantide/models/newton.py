@@ -26,6 +26,10 @@ _SINGULAR = 1e-12
 _SUM_ERROR = 1e-11
 
 
+class UnfinishedFitError(RuntimeError):
+    """A search neither reached the optimum nor showed that there is none."""
+
+
 @dataclass(frozen=True)
 class Loss:
     """A convex loss of the margin, which is positive for a loan on the right side.
@@ -106,7 +110,11 @@ def summarise(examples: DataFrame) -> FeatureSummary | None:
 def minimise(
     examples: DataFrame, summary: FeatureSummary, problems: Sequence[Problem]
 ) -> list[Solution]:
-    """Solve all problems side by side. `examples` must have both labels and should be cached."""
+    """Solve all problems side by side. `examples` must have both labels and should be cached.
+
+    A solution that hasn't `converged` means that no unique finite optimum exists in floating point.
+    Running out of passes proves nothing of the kind, and raises `UnfinishedFitError`.
+    """
     searches = dict(enumerate(_search(problem, summary) for problem in problems))
     points = {number: next(search) for number, search in searches.items()}
     solutions = {}
@@ -170,6 +178,8 @@ def _search(problem: Problem, summary: FeatureSummary) -> Generator[tuple, tuple
             previous, centre = centre, centre + hessian[0, 1:] / hessian[0, 0]
             best[0] += best[1:] @ (centre - previous)
             step[0] += step[1:] @ (centre - previous)
+    else:
+        raise UnfinishedFitError(f"the optimum wasn't reached in {MAX_PASSES} passes")
     return _uncentred(best, inverse, centre, lowest, converged=False)
 
 

@@ -1,13 +1,13 @@
 """The modelling table: each loan beside the economy and the news of its state and issue month."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
 from loantide.functions.dates import month_key
 from loantide.functions.numbers import finite, ratio
-from loantide.functions.sql import computed_once, derive, identifier
+from loantide.functions.sql import array, computed_once, derive, identifier, named
 from loantide.operators.tone import STATE_MONTH
 from loantide.runtime import broadcast_if_small
 from loantide.scope import PREDICTORS
@@ -52,6 +52,17 @@ def modelling_table(labelled: DataFrame, context: DataFrame) -> DataFrame:
     )
 
 
+def with_lagged_tone(table: DataFrame, monthly: DataFrame, lags: Mapping[str, int]) -> DataFrame:
+    """Add, under each name in `lags`, the state's tone that many calendar months before issue."""
+    every_lag = f"explode({array(map(str, lags.values()))}) AS lag"
+    by_issue = (
+        monthly.selectExpr("*", every_lag)
+        .groupBy("state_code", *named(issue_d="add_months(date(ym), lag)"))
+        .agg(*named(**{name: f"max(if(lag = {lag}, tone, NULL))" for name, lag in lags.items()}))
+    )
+    return table.join(broadcast_if_small(by_issue), ["state_code", "issue_d"], "left")
+
+
 def with_tone_column(table: DataFrame) -> DataFrame:
     """A modelling table for readers that always expect `tone`; it is null if there was no news."""
     return table if "tone" in table.columns else derive(table, tone="double(NULL)")
@@ -74,9 +85,11 @@ def any_missing(rows: DataFrame, predictors: Sequence[str]) -> str:
     return f"({' OR '.join(f'{value} IS NULL' for value in values)})"
 
 
-def complete_cases(table: DataFrame, predictors: Sequence[str] | None = None) -> DataFrame:
-    """`loan_id`, `paid` and the predictors (by default all) of the loans that miss none of them."""
+def complete_cases(
+    table: DataFrame, predictors: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """`loan_id`, `paid`, `keep` and the predictors (by default all) of the loans that miss none."""
     predictors = predictors or available_predictors(table)
     flagged = computed_once(derive(table, incomplete=any_missing(table, predictors)), "incomplete")
     complete = flagged.where("NOT incomplete")
-    return complete.selectExpr("loan_id", "paid", *map(identifier, predictors))
+    return complete.selectExpr("loan_id", "paid", *map(identifier, [*keep, *predictors]))

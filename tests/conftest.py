@@ -10,6 +10,12 @@ from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
 
+def given_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
@@ -20,13 +26,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Tables with thousands of test loans, on which a held-out score is no longer mostly noise."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,12 @@
 """Builders of small inputs, and comparisons of results."""
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import ModuleType
 from unittest.mock import patch
 
 import duckdb
@@ -71,8 +73,8 @@ def zipped(*members: tuple[str, str | bytes], method: int = zipfile.ZIP_DEFLATED
 def duckdb_result(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 
@@ -118,6 +120,25 @@ def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_plans(module: ModuleType, function: str) -> Iterator[list[str]]:
+    """Gather the plan of every DataFrame that the module passes first to that function."""
+    plans, original = [], getattr(module, function)
+
+    def record(rows: DataFrame, *others, **named):
+        plans.append(physical_plan(rows))
+        return original(rows, *others, **named)
+
+    with patch.object(module, function, record):
+        yield plans
+
+
+def shuffled_columns(plan: str) -> set[str]:
+    """The names of all columns that enter an exchange of a formatted plan."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but computing them fails, as if the job were stopped."""
     return rows.where("rand() > 2 OR raise_error('stopped') IS NULL")
