@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from loantide.functions.sql import array, derive, identifier, literal, named
+from loantide.models import ranks
 from loantide.operators import loans as loan_ops
 from loantide.operators.modelling import any_missing, available_predictors, with_context
-
-# The quantile sketch's rank error is at most one over this.
-_SKETCH_ACCURACY = 4000
+from loantide.runtime import cached, small_frame
 
 
 def loan_attrition(loans: DataFrame, states: DataFrame, context: DataFrame) -> DataFrame:
@@ -79,17 +79,16 @@ def predictor_quantiles(cases: DataFrame, parts: int = 32) -> DataFrame:
     predictors = available_predictors(cases)
     categories = _categories(cases, predictors)
     numeric = [name for name in predictors if name not in categories]
-    shares = array(f"{cut / parts}D" for cut in range(1, parts))
-    # Each partition sends one sketch per predictor to be merged, so there should be few of them.
-    values = cases.coalesce(cases.sparkSession.sparkContext.defaultParallelism).unpivot(
-        [], numeric, "predictor", "x"
-    )
-    cuts = values.groupBy("predictor").agg(
-        *named(row_count="count(*)", cuts=f"approx_percentile(x, {shares}, {_SKETCH_ACCURACY})")
-    )
-    return cuts.selectExpr("*", "posexplode(cuts) AS (position, cut_value)").selectExpr(
-        "predictor", "position + 1 AS cut_no", "cut_value", "row_count"
-    )
+    features = array(f"double({identifier(name)})" for name in numeric)
+    with cached(cases.select(named(features=features))) as values:
+        found = ranks.stretches(values)
+    cuts = [
+        (name, number, own["high"][place], own["rows"].sum())
+        for name, own in zip(numeric, found, strict=False)
+        for number, place in enumerate(ranks.at_shares(own, np.arange(1, parts) / parts), 1)
+    ]
+    schema = "predictor string, cut_no int, cut_value double, row_count bigint"
+    return small_frame(cases.sparkSession, cuts, schema)
 
 
 def repayment_by_state_month(

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from loantide.models import tree_growth
+from loantide.models import ranks, tree_growth
 from loantide.models.tree import DecisionTree
 from loantide.queries import classifiers
+from loantide.runtime import session_settings
 from tests import brute_force
 from tests.brute_force import Loans
 from tests.support import assert_rows, rows_of
@@ -69,12 +70,61 @@ def test_the_tree_is_the_same_however_the_work_is_divided(spark, loans, monkeypa
     in_large_tasks = rows_of(DecisionTree(5, 7).fit(frame).node_table(NAMES))
     monkeypatch.setattr(tree_growth, "_MAX_COLLECTED_CELLS", 2000)
     monkeypatch.setattr(tree_growth, "_NODES_PER_PARTITION", 2)
-    monkeypatch.setattr(tree_growth, "_MAX_TRUNK_NODES", 30)
     in_small_tasks = DecisionTree(5, 7, task_rows=20).fit(frame)
-    assert 15 < len(in_small_tasks.grown.trunk) <= 30
+    grown = in_small_tasks.grown
+    assert len(grown.trunk) > 30 and grown.trunk["kinds"][grown.handed_over].max() <= 20
     assert rows_of(in_small_tasks.node_table(NAMES)) == in_large_tasks
 
 
+def test_a_trunk_too_large_to_travel_is_refused(spark, loans, monkeypatch):
+    monkeypatch.setattr(tree_growth, "_MAX_TRUNK_NODES", 2)
+    with pytest.raises(ValueError, match="raise task_rows"):
+        DecisionTree(task_rows=20).fit(loans.frame(spark))
+
+
+def test_many_loans_give_one_tree_under_any_partitioning_and_rare_dummies_count(spark):
+    def fitted(partitions):
+        rare = ", ".join(f"double(id % 100000 = {number})" for number in range(3))
+        loans = spark.range(0, 500_000, 1, partitions).selectExpr(
+            "id AS loan_id",
+            f"array(exp(hash(id) / 5e8), double(hash(id, 1)), {rare}) AS features",
+            "int(hash(id) < 1e9 AND id % 100000 > 2) AS paid",
+        )
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            model = DecisionTree(50, 5).fit(loans)
+            predicted = model.transform(loans.where("loan_id < 3000"))
+            nodes = model.node_table(["skewed", "noise", "a", "b", "c"])
+            return rows_of(nodes), rows_of(predicted, "loan_id", "probability")
+
+    nodes, predictions = fitted(4)
+    assert (nodes, predictions) == fitted(7)
+    assert {node[2] for node in nodes} >= {"skewed", "a", "b", "c"}
+
+
+def test_branches_fill_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    loans = spark.range(5000 * cores).selectExpr(
+        "array(double(hash(id, 1)), double(hash(id, 2)), double(hash(id, 3))) AS features",
+        "int(0L + hash(id, 1) + hash(id, 2) > 4L * hash(id)) AS paid",
+    )
+    assert DecisionTree(500).fit(loans).grown.handed_over.sum() >= cores
+
+
+def test_stretches_count_exactly_and_are_fine_enough(spark):
+    draw = np.random.default_rng(9)
+    columns = [
+        1e9 + draw.normal(size=9000) * 1e-5,
+        draw.normal(size=9000) * 10.0 ** draw.integers(-5, 12, 9000),
+        draw.integers(0, 3, 9000) * 5e307,
+    ]
+    loans = Loans(np.arange(9000), np.zeros(9000, int), np.column_stack(columns))
+    for values, own in zip(columns, ranks.stretches(loans.frame(spark)), strict=True):
+        ends = np.cumsum(own["rows"])
+        assert np.array_equal(np.sort(values)[ends - 1], own["high"])
+        assert np.array_equal(np.sort(values)[ends - own["rows"]], own["low"])
+        assert ((own["low"] == own["high"]) | (own["rows"] * ranks.RESOLUTION <= 9000)).all()
+
+
 def test_loans_reach_the_leaves_that_the_node_table_describes(spark, loans):
     model = DecisionTree(20, task_rows=100).fit(loans[::2].frame(spark))
     nodes = rows_of(model.node_table(NAMES))
