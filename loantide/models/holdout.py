@@ -6,7 +6,9 @@ then a plain filter, which gives the same sides whatever the layout of the input
 """
 
 import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
@@ -20,27 +22,19 @@ _HASH_DIGITS = 32
 _DIGITS_PER_PASS = 3
 
 
-@dataclass(frozen=True)
-class Split:
-    """One repetition's split: loans hashed below `cut` train. Copies of an id share a side."""
+@dataclass(frozen=True, kw_only=True)
+class Sides(ABC):
+    """A division of loans into a training and a test side, with the size of each."""
 
-    seed: int
-    repetition: int
-    cut: str = ""
     train_rows: int = 0
     train_paid: int = 0
     test_rows: int = 0
     test_paid: int = 0
 
     @property
-    def draw(self) -> str:
-        """SQL for the hash that places a loan in this repetition's order."""
-        return f"md5(concat('{self.seed}:{self.repetition}:', loan_id))"
-
-    @property
+    @abstractmethod
     def is_train(self) -> str:
         """SQL for whether a loan is on the training side."""
-        return f"({self.draw} < '{self.cut}')"
 
     @property
     def can_fit(self) -> bool:
@@ -61,6 +55,49 @@ class Split:
         return rows.where(f"NOT {self.is_train}")
 
 
+@dataclass(frozen=True)
+class Split(Sides):
+    """One repetition's split: loans hashed below `cut` train. Copies of an id share a side."""
+
+    seed: int
+    repetition: int
+    cut: str = ""
+
+    @property
+    def draw(self) -> str:
+        """SQL for the hash that places a loan in this repetition's order."""
+        return f"md5(concat('{self.seed}:{self.repetition}:', loan_id))"
+
+    @property
+    def is_train(self) -> str:
+        """SQL for whether a loan is hashed below the cut."""
+        return f"({self.draw} < '{self.cut}')"
+
+
+@dataclass(frozen=True)
+class DateSplit(Sides):
+    """Loans issued before `cutoff` train, so that a model is tested on what came later."""
+
+    cutoff: date
+
+    @classmethod
+    def of(cls, cases: DataFrame, cutoff: date) -> "DateSplit":
+        """Count the sides of loans that have an `issue_d`."""
+        early = cls(cutoff).is_train
+        counts = named(
+            train_rows=f"count_if({early})",
+            train_paid=f"count_if({early} AND paid = 1)",
+            test_rows=f"count_if(NOT {early})",
+            test_paid=f"count_if(NOT {early} AND paid = 1)",
+        )
+        return cls(cutoff, **cases.select(counts).first().asDict())
+
+    @property
+    def is_train(self) -> str:
+        """SQL for whether a loan was issued before the cutoff."""
+        return f"(issue_d < DATE '{self.cutoff}')"
+
+
 def draw_splits(
     cases: DataFrame, repetitions: int = 1, seed: int = SEED, train_share: float = TRAIN_SHARE
 ) -> list[Split]:

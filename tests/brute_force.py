@@ -78,6 +78,16 @@ def logit(x: np.ndarray, paid: np.ndarray, penalty: float = 0.0) -> tuple:
     return coefficients, np.sqrt(np.diag(np.linalg.inv(information))), log_likelihood
 
 
+def squared_hinge(x: np.ndarray, paid: np.ndarray) -> np.ndarray:
+    """The support-vector coefficients, by ridge regressions on the loans within the margin."""
+    design, sign = with_intercept(x), 2 * paid - 1
+    ridge, coefficients = np.diag([0.0] + [0.5] * x.shape[1]), np.zeros(design.shape[1])
+    for _ in range(60):
+        within = design[inside := sign * (design @ coefficients) < 1]
+        coefficients = np.linalg.solve(within.T @ within + ridge, within.T @ sign[inside])
+    return coefficients
+
+
 def neighbours(train: Loans, point: np.ndarray, k: int) -> list[tuple[float, int, int]]:
     """Distance, id and label of the `k` nearest training loans, from all distances."""
     distances = np.sqrt(((train.x - point) ** 2).sum(axis=1))
