@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loantide.models import inference
-from loantide.queries.modelling import design
+from loantide.models.design import Design
+from loantide.operators.modelling import available_predictors, with_lagged_tone
+from loantide.queries.modelling import design, modelling_table_without_tone
+from loantide.queries.news import monthly_state_tone
 
 
 def logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +42,14 @@ def single_predictor_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictor_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the economy, and then the news, explain repayment beyond the borrower's own facts."""
     return inference.nested_tests(design(spark, data_dir))
+
+
+def lagged_tone_tests(spark: SparkSession, data_dir: str, max_lag: int = 6) -> DataFrame:
+    """Whether the tone of one more month before issue explains repayment, up to `max_lag` months.
+
+    All regressions take the same loans, those with every lag, and ignore the issue month's tone.
+    """
+    lags = {f"tone_lag_{lag}": lag for lag in range(1, max_lag + 1)}
+    table = modelling_table_without_tone(spark, data_dir)
+    lagged = with_lagged_tone(table, monthly_state_tone(spark, data_dir), lags)
+    return inference.lag_tests(Design.of(lagged, [*available_predictors(table), *lags]), list(lags))
