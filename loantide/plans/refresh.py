@@ -4,6 +4,8 @@ Each job rewrites only the parts that its input touches, and can be repeated, wh
 without changing the outcome.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from loantide.functions.dates import month_key
@@ -16,10 +18,8 @@ from loantide.scope import NEWS_PERIOD, PANEL_PERIOD, Period
 from loantide.sources.loan_files import read_cohorts
 from loantide.sources.saved_table import SavedTable
 
-# Series and panels are saved in this many parts by default, so that a small update rewrites few.
-BUCKETS = 16
-
 _OBSERVATION = ["series_id", "obs_date"]
+_FEWEST_PART_ROWS = 500
 
 
 def merge_news(
@@ -80,22 +80,30 @@ def replace_cohort(table: SavedTable, folder: str, cohort: str) -> None:
         table.replace_parts(finished_features(download), cleared=replaced)
 
 
-def save_series(table: SavedTable, series: DataFrame, buckets: int = BUCKETS) -> None:
+def save_series(table: SavedTable, series: DataFrame) -> None:
     """Save staged observations in the form that `merge_revisions` maintains."""
     staged = derive(series, obs_value=finite("obs_value"), fetches="0L", merge_action="'kept'")
-    table.replace(staged, part_by=_bucket("series_id", buckets))
+    table.replace(staged, part_by=_bucket("series_id", series.count()))
 
 
 def merge_revisions(table: SavedTable, fetch_log: SavedTable, revisions: DataFrame) -> None:
     """Upsert refetched observations. The latest fetch wins, even one that withdraws the value.
 
-    Revisions are first added to `fetch_log`, and the observations that they touch are then worked
-    out from all their logged fetches. So neither order nor repeats matter.
+    New fetches are first added to `fetch_log`, which has the same parts as the table. Observations
+    are then worked out from all their logged fetches, and only parts with a change are rewritten.
+    So order doesn't matter, a repeat writes nothing, and a repeat after a stop finishes the job.
     """
-    fetch_log.append(revisions)
-    touched = revisions.select(_OBSERVATION).distinct()
-    latest = latest_fetches(fetch_log.read()).join(touched, _OBSERVATION, "left_semi")
-    table.replace_parts(_upsert(table.read_parts_of(revisions), latest))
+    revisions = materialize(revisions.select(*_OBSERVATION, "obs_value", "fetched_at").distinct())
+    if not fetch_log.exists():
+        fetch_log.replace(revisions, part_by=table.part_rule())
+    else:
+        unseen, any_unseen = materialize_counted(
+            revisions.subtract(fetch_log.read_parts_of(revisions))
+        )
+        if any_unseen:
+            fetch_log.replace_parts(fetch_log.read_parts_of(unseen).union(unseen))
+    latest = latest_fetches(fetch_log.read_parts_of(revisions))
+    _apply_changes(table, _refetched(table.read_parts_of(revisions), latest), _OBSERVATION)
 
 
 def latest_fetches(revisions: DataFrame) -> DataFrame:
@@ -118,9 +126,10 @@ def apply_revisions(series: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def save_panel(table: SavedTable, panel: DataFrame, key: str, buckets: int = BUCKETS) -> None:
+def save_panel(table: SavedTable, panel: DataFrame, key: str) -> None:
     """Save an economic panel in the form that `refresh_panel` maintains."""
-    table.replace(panel, part_by=_bucket(key, buckets))
+    panel, rows = materialize_counted(panel)
+    table.replace(panel, part_by=_bucket(key, rows))
 
 
 def refresh_panel(
@@ -144,28 +153,34 @@ def refresh_panel(
     saved = table.read_parts_of(revised).selectExpr(*row_key, f"{values} AS saved")
     differing = rebuilt.join(saved, row_key, "left").where(f"NOT (saved <=> {values})")
     action = "if(saved IS NULL, 'inserted', 'updated') AS merge_action"
-    changes, any_changed = materialize_counted(
-        differing.selectExpr(*row_key, action, *economy.PANEL_COLUMNS)
-    )
+    changes = differing.selectExpr(*row_key, action, *economy.PANEL_COLUMNS)
+    return _apply_changes(table, changes, row_key)
+
+
+def _apply_changes(table: SavedTable, changes: DataFrame, key: list[str]) -> DataFrame:
+    """Upsert rows by their key, rewriting only their parts, and return them."""
+    changes, any_changed = materialize_counted(changes)
     if any_changed:
-        unchanged = table.read_parts_of(changes).join(changes, row_key, "left_anti")
-        table.replace_parts(unchanged.unionByName(changes.drop("merge_action")))
+        unchanged = table.read_parts_of(changes).join(changes, key, "left_anti")
+        table.replace_parts(unchanged.union(changes.select(unchanged.columns)))
     return changes
 
 
-def _upsert(saved: DataFrame, latest: DataFrame) -> DataFrame:
-    new = latest.withColumnsRenamed({"obs_value": "new_value", "fetches": "new_fetches"})
-    return saved.join(new, _OBSERVATION, "full").select(
-        *_OBSERVATION,
-        *named(
-            obs_value="if(new_fetches IS NULL, obs_value, new_value)",
-            fetches="coalesce(new_fetches, fetches)",
-            merge_action="""CASE WHEN new_fetches IS NULL THEN merge_action
-                                 WHEN merge_action IN ('kept', 'updated') THEN 'updated'
-                                 ELSE 'inserted' END""",
-        ),
+def _refetched(saved: DataFrame, latest: DataFrame) -> DataFrame:
+    """The new rows of the observations whose saved row doesn't yet reflect all their fetches."""
+    old = saved.selectExpr(*_OBSERVATION, "struct(obs_value, fetches) AS saved", "merge_action")
+    differing = latest.join(old, _OBSERVATION, "left").where(
+        "NOT (saved <=> struct(obs_value, fetches))"
     )
+    action = "if(merge_action IN ('kept', 'updated'), 'updated', 'inserted')"
+    return derive(differing, merge_action=action).drop("saved")
 
 
-def _bucket(column: str, buckets: int) -> str:
-    return f"pmod(xxhash64({column}), {buckets})"
+def _bucket(column: str, rows: int) -> str:
+    """SQL that deals a table of so many rows into parts.
+
+    An update costs the list of all parts and the rewriting of some. Letting both their number and
+    their size grow as the square root of the table keeps either small.
+    """
+    parts = max(min(math.isqrt(rows) // 2, rows // _FEWEST_PART_ROWS), 1)
+    return f"pmod(xxhash64({column}), {parts})"

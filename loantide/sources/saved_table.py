@@ -9,7 +9,7 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,12 @@ from pyspark.sql.types import StructType
 from loantide import filesystem
 from loantide.functions.sql import derive, full_match
 from loantide.runtime import scratch_folder, small_frame
+from loantide.sources.text_files import batched_listing
 
 _PART_COLUMN = "table_part"
 _WHOLE = ""
+# Appended parts are folded this many at a time, and so are the folded ones in turn.
+_FOLD_AT = 8
 
 
 class MissingTableError(LookupError):
@@ -61,23 +64,36 @@ class SavedTable:
         """`read`, or no rows of that schema while nothing has been saved."""
         return self.read() if self.exists() else small_frame(self.spark, [], schema)
 
+    def part_rule(self) -> str | None:
+        """The expression that divides the table into parts."""
+        return self._current().part_by
+
     def read_parts_of(self, rows: DataFrame) -> DataFrame:
         """The saved rows of only those parts that `rows` fall into."""
         version = self._current()
         return self._read(version, _parts_of(rows, version.part_by) & version.folders.keys())
 
-    def replace(self, rows: DataFrame, part_by: str | None = None, run: str | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        part_by: str | None = None,
+        run: str | None = None,
+        supplement: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Make `rows` the whole table.
 
         `part_by` is an SQL expression with few values, such as a month. It divides the table into
-        parts that `replace_parts` can exchange one by one.
+        parts that `replace_parts` can exchange one by one. For a table without parts, `supplement`
+        may derive further rows from the written ones, which are published with them.
         """
         latest = self._latest()
         number = latest.number + 1 if latest else 1
         folders = self._write(rows, part_by)
-        self._publish(
-            _Version(number, rows.schema.jsonValue(), part_by, folders, [run] if run else [])
-        )
+        version = _Version(number, rows.schema.jsonValue(), part_by, folders, [run] if run else [])
+        if supplement:
+            more = supplement(self._read(version, [_WHOLE]))
+            folders["supplement"] = self._write(more, None)[_WHOLE]
+        self._publish(version)
 
     def replace_parts(
         self, rows: DataFrame, cleared: DataFrame | None = None, run: str | None = None
@@ -94,14 +110,23 @@ class SavedTable:
         self._publish(_Version(old.number + 1, old.schema, old.part_by, kept | written, runs))
 
     def append(self, rows: DataFrame, run: str | None = None) -> None:
-        """Add `rows` as a part of their own. Repeating a named run replaces them instead.
+        """Add `rows` as a part of their own. Repeating the latest named run replaces its rows.
 
-        Once no run can be repeated any more, `replace(read())` folds all parts into one.
+        Earlier parts are folded in tiers. After n appends a read thus opens about log n folders,
+        and each row has been rewritten about log n times.
         """
         old = self._latest() or _Version(0, rows.schema.jsonValue(), None, {}, [])
-        folder = self._write(rows, None)[_WHOLE]
-        folders = old.folders | {run or folder: folder}
-        self._publish(_Version(old.number + 1, old.schema, None, folders, old.runs))
+        newest = f"0/{run or uuid.uuid4().hex}"
+        folders = {name: folder for name, folder in old.folders.items() if name != newest}
+        version, tier = _Version(old.number + 1, old.schema, None, folders, old.runs), 0
+        while len(full := [name for name in folders if name.startswith(f"{tier}/")]) >= _FOLD_AT:
+            folded = self._write(self._read(version, full).hint("rebalance"), None)[_WHOLE]
+            for name in full:
+                del folders[name]
+            tier += 1
+            folders[f"{tier}/{folded}"] = folded
+        folders[newest] = self._write(rows, None)[_WHOLE]
+        self._publish(version)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version doesn't use: older or unfinished writes.
@@ -129,19 +154,24 @@ class SavedTable:
 
     def _read(self, version: _Version, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{version.folders[name]}" for name in sorted(parts)]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        with batched_listing(self.spark):
+            return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def _publish(self, version: _Version) -> None:
-        path = f"{self.path}/versions/{version.number:010d}.json"
+        """Versions are filed by their digits, so that no folder lists more than a thousand."""
+        digits = f"{version.number:09d}"
+        path = f"{self.path}/versions/v{digits[:3]}/v{digits[3:6]}/{digits[6:]}.json"
         filesystem.publish_text(self.spark, path, json.dumps(asdict(version)))
 
-    def _latest(self) -> _Version | None:
-        names = filesystem.list_names(self.spark, f"{self.path}/versions")
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest is None:
-            return None
-        text = filesystem.read_text(self.spark, f"{self.path}/versions/{newest}")
-        return _Version(**json.loads(text))
+    def _latest(self, folder: str = "versions") -> _Version | None:
+        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
+        for name in sorted(names, reverse=True):
+            if name.endswith(".json"):
+                text = filesystem.read_text(self.spark, f"{self.path}/{folder}/{name}")
+                return _Version(**json.loads(text))
+            if name.startswith("v") and (version := self._latest(f"{folder}/{name}")):
+                return version
+        return None
 
     def _current(self) -> _Version:
         version = self._latest()

@@ -106,3 +106,16 @@ def test_a_refreshed_panel_equals_a_rebuild_and_then_stays_put(spark, odd_dir, t
     files = saved.read().inputFiles()
     assert economy_jobs.refresh_area_panel(spark, odd_dir, str(tmp_path)).isEmpty()
     assert saved.read().inputFiles() == files
+
+
+def test_a_small_delivery_rewrites_few_files_and_its_repeat_none(spark, large_dir, table, tmp_path):
+    log = SavedTable(spark, str(tmp_path / "log"))
+    series = read_table(spark, large_dir, "area_series")
+    delivery = read_table(spark, large_dir, "series_revisions").limit(60)
+    refresh.save_series(table, series)
+    before = set(table.read().inputFiles())
+    refresh.merge_revisions(table, log, delivery)
+    assert len(before) / 2 < len(before & set(table.read().inputFiles())) < len(before)
+    written = set(tmp_path.rglob("*"))
+    refresh.merge_revisions(table, log, delivery)
+    assert set(tmp_path.rglob("*")) == written

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from loantide.runtime import small_frame
+from loantide.sources import saved_table
 from loantide.sources.saved_table import MissingTableError, SavedTable
 from tests.support import failing, rows_of
 
@@ -67,3 +68,31 @@ def test_a_repeated_append_counts_once(spark, table):
     for run in ("first", "second", "second", None):
         table.append(frame(spark, (run, 1)), run)
     assert rows_of(table.read(), "part") == [(None,), ("first",), ("second",)]
+
+
+def test_many_appends_are_read_from_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(saved_table, "_FOLD_AT", 2)
+    for number in [*range(12), 11, 12, 12]:
+        table.append(frame(spark, ("a", number)), f"batch-{number}")
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 4
+    assert rows_of(table.read(), "x") == list(zip(range(13)))
+
+
+def test_the_newest_version_is_found_across_folders_of_versions(spark, table):
+    table.replace(frame(spark, ("a", 1)))
+    versions = Path(table.path, "versions/v000")
+    (versions / "v000/999.json").write_text(
+        (versions / "v000/001.json").read_text().replace('"number": 1', '"number": 999')
+    )
+    (versions / "v001").mkdir()
+    assert rows_of(table.read()) == [("a", 1)]
+    table.replace(frame(spark, ("b", 2)))
+    assert (versions / "v001/000.json").exists() and rows_of(table.read()) == [("b", 2)]
+
+
+def test_supplementary_rows_are_published_with_the_others_or_not_at_all(spark, table):
+    with pytest.raises(PySparkException):
+        table.replace(frame(spark, ("a", 1)), supplement=failing)
+    assert not table.exists()
+    table.replace(frame(spark, ("a", 1)), supplement=lambda rows: rows.selectExpr("x + 1 AS x"))
+    assert rows_of(table.read()) == [(None, 2), ("a", 1)]
