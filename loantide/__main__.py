@@ -8,9 +8,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loantide.models.search import SEARCHES
 from loantide.plans.study import FORMS, Source, Study
 from loantide.runtime import build_session
-from loantide.scope import NEWS_PERIOD, SEED, STATES, Period
+from loantide.scope import NEWS_PERIOD, PREDICTORS, SEED, STATES, Period
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -34,6 +35,10 @@ def _run_study(spark: SparkSession, args: argparse.Namespace) -> None:
         strict=args.strict,
         seed=args.seed,
         repetitions=args.repetitions,
+        predictors=args.predictors,
+        searches=args.searches,
+        unpacked=args.unpacked,
+        unpack=not args.no_unpack,
     )
     report = study.run().report()
     report.show(report.count(), truncate=False)
@@ -74,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--strict", action="store_true", help="stop on a bad news line")
     study.add_argument("--seed", type=int, default=SEED)
     study.add_argument("--repetitions", type=int, default=1, help="holdout splits per search")
+    study.add_argument("--predictors", nargs="+", choices=PREDICTORS, metavar="NAME")
+    study.add_argument("--searches", nargs="*", choices=SEARCHES, default=list(SEARCHES))
+    study.add_argument("--unpacked", help="lasting folder for the files of archives")
+    study.add_argument("--no-unpack", action="store_true", help="read that folder, no archive")
 
     job = commands.add_parser("job", help="run one job over a folder of staged tables")
     job.set_defaults(command=_run_job)

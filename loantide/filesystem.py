@@ -25,6 +25,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    filesystem, location = _hadoop(spark, path)
+    return filesystem.exists(location)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents unless they exist."""
     filesystem, location = _hadoop(spark, folder)

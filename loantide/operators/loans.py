@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from loantide.functions.dates import month_key, next_month_key, parse_loan_date
 from loantide.functions.numbers import finite, parse_percent, ratio
-from loantide.functions.sql import array, derive, literal
+from loantide.functions.sql import array, derive, literal, named
 from loantide.operators.tone import STATE_MONTH
-from loantide.runtime import broadcast_if_small, materialize
+from loantide.runtime import broadcast_if_small
 
 # Loan statuses as the lender writes them.
 REPAID = "Fully Paid"
@@ -112,11 +112,26 @@ def join_tone(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:
     join would shuffle every loan to its state and month, so this is a left join plus the tone rows
     whose key no loan has.
     """
-    keyed = with_state_month(loans)
-    tone = materialize(monthly_tone.selectExpr(*STATE_MONTH, "tone", "'both' AS side"))
-    with_loans = keyed.join(broadcast_if_small(tone), STATE_MONTH, "left").fillna({"side": "loan"})
-    without_loans = tone.join(keyed.select(*STATE_MONTH).distinct(), STATE_MONTH, "left_anti")
-    return with_loans.unionByName(derive(without_loans, side="'tone'"), allowMissingColumns=True)
+    tone = tone_lookup(monthly_tone)
+    unmatched = tone_without_loans(with_state_month(loans), tone)
+    return with_tone(loans, tone).unionByName(unmatched, allowMissingColumns=True)
+
+
+def tone_lookup(monthly_tone: DataFrame) -> DataFrame:
+    """Monthly tone, computed once, as `with_tone` and `tone_without_loans` take it."""
+    return broadcast_if_small(monthly_tone.selectExpr(*STATE_MONTH, "tone", "'both' AS side"))
+
+
+def with_tone(loans: DataFrame, tone: DataFrame) -> DataFrame:
+    """The rows of `join_tone` that have a loan."""
+    return with_state_month(loans).join(tone, STATE_MONTH, "left").fillna({"side": "loan"})
+
+
+def tone_without_loans(keyed: DataFrame, tone: DataFrame) -> DataFrame:
+    """The other rows of `join_tone`, given loans with their state and month."""
+    keys = tone.unionByName(keyed.select(*STATE_MONTH).distinct(), allowMissingColumns=True)
+    met = keys.groupBy(*STATE_MONTH).agg(*named(tone="max(tone)", has_loans="any(side IS NULL)"))
+    return met.where("NOT has_loans").selectExpr(*STATE_MONTH, "tone", "'tone' AS side")
 
 
 def with_prior_tone(loans: DataFrame, monthly_tone: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """From downloads and raw files to the saved daily tone and loan stages."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from loantide.operators import loans as loan_ops
 from loantide.operators import tone
 from loantide.runtime import materialize_columnar
 from loantide.scope import NEWS_PERIOD, Period
-from loantide.sources import archives, loan_files, news_files, text_files
+from loantide.sources import archives, loan_files, news_files, text_files, unpacking
 from loantide.sources.saved_table import SavedTable
 
 
@@ -17,16 +18,16 @@ def unpack_news(
     spark: SparkSession, folder: str, target: str, period: Period = NEWS_PERIOD
 ) -> DataFrame:
     """Unpack the period's daily news archives under `folder` into `target`; returns the report."""
-    wanted = archives.news_archives(archives.list_archives(spark, folder), period)
-    return archives.news_archives(archives.unpack(wanted, target), period)
+    choose = partial(archives.news_archives, period=period)
+    return choose(unpacking.unpack(archives.list_archives(spark, folder, choose), target))
 
 
 def unpack_loans(
     spark: SparkSession, folder: str, target: str, cohorts: Sequence[str] = loan_files.COHORTS
 ) -> DataFrame:
     """Unpack the cohorts' archives under `folder` into `target`; returns the report."""
-    wanted = archives.loan_archives(archives.list_archives(spark, folder), cohorts)
-    return archives.loan_archives(archives.unpack(wanted, target), cohorts)
+    choose = partial(archives.loan_archives, cohorts=cohorts)
+    return choose(unpacking.unpack(archives.list_archives(spark, folder, choose), target))
 
 
 def sift_news(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,11 +65,6 @@ def save_daily_tone(
     return table.read()
 
 
-def read_loan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all extracts under `folder`, parsed once however often they are used."""
-    return materialize_columnar(loan_files.read_cohorts(spark, folder))
-
-
 def has_tone(daily_tone: DataFrame | None) -> bool:
     """Whether any news has been loaded. Without it, the study leaves tone out."""
     return daily_tone is not None and not daily_tone.isEmpty()
@@ -83,6 +79,22 @@ def loan_stage(loans: DataFrame, daily_tone: DataFrame | None = None) -> DataFra
 
 
 def save_loan_stage(loans: DataFrame, daily_tone: DataFrame | None, table: SavedTable) -> DataFrame:
-    """Replace `table` with `loan_stage`, and return the saved rows."""
-    table.replace(loan_stage(loans, daily_tone))
+    """Replace `table` with `loan_stage`, and return the saved rows.
+
+    Loans are parsed only once: the months without loans are found from the rows just written.
+    """
+    if has_tone(daily_tone):
+        lookup = loan_ops.tone_lookup(tone.monthly_tone(daily_tone))
+        unmatched = partial(loan_ops.tone_without_loans, tone=lookup)
+        table.replace(loan_ops.with_tone(loan_stage(loans), lookup), supplement=unmatched)
+    else:
+        table.replace(loan_stage(loans))
     return table.read()
+
+
+def reload_loan_stage(table: SavedTable, daily_tone: DataFrame | None) -> DataFrame:
+    """The saved loans with the given tone, in place of any that they were saved with."""
+    loans = table.read().where("paid IS NOT NULL").drop("tone", "side")
+    if not has_tone(daily_tone):
+        return loans
+    return loan_ops.join_tone(loans, tone.monthly_tone(daily_tone))

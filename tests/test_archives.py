@@ -6,13 +6,15 @@ import random
 import zipfile
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
 
 from loantide.plans import ingest
 from loantide.scope import Period
-from loantide.sources import archives, text_files
-from tests.support import rows_of, staged, write_files, zipped
+from loantide.sources import archives, text_files, unpacking
+from tests.support import recorded_plans, rows_of, staged, write_files, zipped
 
 SOUND = zipped(("a.txt", "first\n"), ("b.txt", "checked\n"), method=zipfile.ZIP_STORED)
 WRONG_CHECKSUM = SOUND.replace(b"checked", b"chocked")
@@ -26,7 +28,8 @@ def downloads(tmp_path, payloads, name="20140101.gkg.csv.zip"):
 
 def contents(folder):
     files = (path for path in Path(folder).rglob("*") if path.is_file())
-    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+    members = (path for path in files if path.parent.name != "_receipts")
+    return {str(path.relative_to(folder)): path.read_bytes() for path in members}
 
 
 @pytest.mark.parametrize("chunk_bytes", [3, 1 << 20])
@@ -57,7 +60,7 @@ def test_a_damaged_archive_gives_one_marked_row_and_none_of_its_lines(spark, tmp
 def test_unpacking_reports_every_archive_and_can_be_repeated(spark, tmp_path):
     folder = downloads(tmp_path, [*DAMAGED, zipped(), SOUND, SOUND])
     target = tmp_path / "target"
-    report = rows_of(ingest.unpack_news(spark, folder, str(target)))
+    report = rows_of(ingest.unpack_news(spark, folder, str(target)).drop("reused"))
     assert [row[2] for row in report] == ["failed"] * 5 + ["empty"] + ["ok"] * 4
     for *_, byte_count, sha256, file_path, _ in report[6:]:
         written = Path(file_path.removeprefix("file:")).read_bytes()
@@ -66,8 +69,41 @@ def test_unpacking_reports_every_archive_and_can_be_repeated(spark, tmp_path):
     unpacked = contents(target)
     assert sorted(unpacked) == ["6-0/a.txt", "6-1/b.txt", "7-0/a.txt", "7-1/b.txt"]
     (target / "7-1/b.txt").unlink()
-    assert rows_of(ingest.unpack_news(spark, folder, str(target))) == report
-    assert contents(target) == unpacked
+    untouched = (target / "6-0/a.txt").stat().st_ino
+    again = ingest.unpack_news(spark, folder, str(target))
+    assert rows_of(again.drop("reused")) == report
+    assert rows_of(again.where("reused"), "archive_id") == [(6,), (6,)]
+    assert contents(target) == unpacked and (target / "6-0/a.txt").stat().st_ino == untouched
+
+
+def test_a_half_unpacked_archive_is_neither_read_nor_reused(spark, tmp_path):
+    folder, target = downloads(tmp_path, [SOUND]), tmp_path / "target"
+    with pytest.raises(unpacking.NotUnpackedError, match="nothing"):
+        unpacking.check_unpacked(spark, str(target))
+    # A file in the place of the second member's folder stops the run after the first member.
+    write_files(target, {"0-1": ""})
+    with pytest.raises(PySparkException):
+        ingest.unpack_news(spark, folder, str(target))
+    with pytest.raises(unpacking.NotUnpackedError, match="archive 0 is half unpacked"):
+        unpacking.check_unpacked(spark, str(target))
+    (target / "0-1").unlink()
+    assert rows_of(ingest.unpack_news(spark, folder, str(target)), "reused") == [(False,)] * 2
+    unpacking.check_unpacked(spark, str(target))
+
+
+def test_unpacking_decompresses_each_member_once(spark, tmp_path):
+    unpacking.unpack(staged(spark, "source_archives", []), str(tmp_path))
+    with patch.object(zipfile, "ZipExtFile", wraps=zipfile.ZipExtFile) as decompressor:
+        files = unpacking._Folder(f"file:{tmp_path}").add({"archive_id": 1, "payload": SOUND})
+    assert decompressor.call_count == len(files) == 2
+
+
+def test_folders_of_any_depth_are_listed_by_tasks(spark, tmp_path):
+    names = ["top.zip", "a/one.zip", "a/b.zip/c/two.zip", "a/notes.txt"]
+    with recorded_plans(archives, "materialize_measured") as levels:
+        listed = archives.list_archives(spark, write_files(tmp_path, dict.fromkeys(names, "")))
+    assert rows_of(listed, "archive_name") == [("one.zip",), ("top.zip",), ("two.zip",)]
+    assert len(levels) == 4 and all("MapInArrow" in plan for plan in levels)
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
@@ -84,7 +120,7 @@ def test_unpacked_files_read_back_as_the_lines_of_their_archive(spark, tmp_path)
     troublesome = b"\n\r\x00a\x80\x90\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xf5\xff"
     content = bytes(random.Random(10).choices(troublesome, k=40_000)) + b"\n"
     listed = archives.list_archives(spark, downloads(tmp_path, [zipped(("noise", content))]))
-    archives.unpack(listed, str(tmp_path / "target"))
+    unpacking.unpack(listed, str(tmp_path / "target"))
     from_files = text_files.scan_lines(spark, str(tmp_path / "target"))
     assert rows_of(from_files, "line_text") == rows_of(archives.archive_lines(listed), "line_text")
 
