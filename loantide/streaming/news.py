@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loantide.functions.dates import is_daily_name, leading_day
 from loantide.functions.sql import derive, named
 from loantide.operators import tone
 from loantide.plans.ingest import sift_news
-from loantide.runtime import cached
+from loantide.runtime import broadcast_if_small, cached, materialize
 from loantide.scope import NEWS_PERIOD, Period
 from loantide.sources import archives, news_files, text_files
 from loantide.sources.saved_table import SavedTable
@@ -33,19 +34,24 @@ class _ToneJob:
     def _start(self, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
         return progress.start(self.states.sparkSession, writer, self.output, every)
 
+    def _add_totals(self, totals: DataFrame, run: str) -> None:
+        """Add a batch's totals to the saved ones, which the calendar bounds, as its last step."""
+        table = self.saved("daily_totals")
+        both = totals.unionByName(table.read()) if table.exists() else totals
+        sums = {name: f"sum({name})" for name in totals.drop(*tone.STATE_DAY).columns}
+        table.replace(both.groupBy(*tone.STATE_DAY).agg(*named(**sums)), run=run)
+
     def _pooled_tone(self, *counts: str) -> DataFrame:
-        """Daily tone from the totals that the batches have appended."""
-        sums = {name: f"sum({name})" for name in ("records", "score_sum", *counts)}
+        """Daily tone from the totals of all finished batches."""
         schema = ", ".join([_TOTALS_SCHEMA, *(f"{name} bigint" for name in counts)])
-        appended = self.saved("daily_totals").read_or_empty(schema)
-        return tone.mean_tone(appended.groupBy(*tone.STATE_DAY).agg(*named(**sums)), *counts)
+        return tone.mean_tone(self.saved("daily_totals").read_or_empty(schema), *counts)
 
 
 class ToneFromFiles(_ToneJob):
     """Keeps daily tone current as daily news files land. Bad lines go to the table `quarantine`."""
 
     def start(
-        self, folder: str, files_per_batch: int = progress.FILES_PER_BATCH, every: str | None = None
+        self, folder: str, files_per_batch: int | None = None, every: str | None = None
     ) -> StreamingQuery:
         """Process the files under `folder` that no earlier run has read."""
         watcher = progress.folder_watcher(self.states.sparkSession, files_per_batch)
@@ -53,14 +59,15 @@ class ToneFromFiles(_ToneJob):
         return self._start(lines.writeStream.foreachBatch(self.add_batch), every)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Save a batch's totals under its id, so that a replay replaces them."""
-        run = f"batch-{batch_id}"
+        """Save a batch's bad lines and totals, unless it is the replay of a finished one."""
+        if self.saved("daily_totals").has_run(run := f"batch-{batch_id}"):
+            return
         with cached(batch):
             lines = text_files.with_positions(batch)
             headers = news_files.first_lines(lines.where("split_start = 0"), "position")
             located, bad = sift_news(news_files.check_lines(lines, headers))
         self.saved("quarantine").append(news_files.quarantine_rows(bad), run)
-        self.saved("daily_totals").append(tone.daily_totals(located, self.states, self.period), run)
+        self._add_totals(tone.daily_totals(located, self.states, self.period), run)
 
     def daily_tone(self) -> DataFrame:
         """`records` and `tone` of every day and state with news so far."""
@@ -68,30 +75,57 @@ class ToneFromFiles(_ToneJob):
 
 
 class ToneFromArchives(_ToneJob):
-    """Turns downloads into daily tone. Those that fail go to the table `failed_archives`."""
+    """Turns downloads into daily tone. The table `archives` lists each id and whether it `failed`.
+
+    Payloads are unpacked where they are read and reduced to totals at once. Only ids and totals
+    are shuffled, and the stream itself has no state.
+    """
 
     def start(self, downloads: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process a stream of archive rows, each `archive_id` once however often it comes."""
-        unseen = archives.news_archives(downloads, self.period).dropDuplicates(["archive_id"])
-        return self._start(unseen.writeStream.foreachBatch(self.add_batch), every)
+        wanted = archives.news_archives(downloads, self.period).select("archive_id", "payload")
+        return self._start(wanted.writeStream.foreachBatch(self.add_batch), every)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Save a batch's totals and failures under its id, so that a replay replaces them."""
-        run = f"batch-{batch_id}"
-        with cached(archives.archive_lines(batch.select("archive_id", "payload"))) as lines:
-            self.saved("failed_archives").append(lines.where("failed").select("archive_id"), run)
-            members = derive(
-                lines,
-                file_path="concat(archive_id, '-', member_no)",
-                file_name="substring_index(member_name, '/', -1)",
-            )
-            dated = news_files.daily_lines(members, self.period)
-            headers = dated.where("line_no = 1").selectExpr("file_path", "line_text AS first_line")
-            good = news_files.check_lines(dated, headers).where("verdict = 'good'")
-            totals = tone.daily_totals(
-                tone.locate(good), self.states, self.period, archives="count(DISTINCT archive_id)"
-            )
-            self.saved("daily_totals").append(totals, run)
+        """Save a batch's new ids and their totals, unless it is the replay of a finished one."""
+        if self.saved("daily_totals").has_run(run := f"batch-{batch_id}"):
+            return
+        log = self.saved("archives")
+        if log.exists():
+            earlier = log.read().where(f"batch_id < {batch_id}").select("archive_id")
+            repeated = earlier.join(batch.select("archive_id"), "archive_id", "left_semi")
+            batch = batch.join(broadcast_if_small(repeated), "archive_id", "left_anti")
+        copies = materialize(self.totals_per_copy(batch))
+        first = "copy = min(copy) OVER (PARTITION BY archive_id)"
+        unique = derive(copies, is_first=first).where("is_first")
+        outcomes = unique.selectExpr("archive_id", "failed", f"{batch_id}L AS batch_id")
+        log.append(outcomes.distinct(), run)
+
+        sums = named(records="sum(records)", score_sum="sum(score_sum)", archives="count(*)")
+        listed = unique.join(self.states, "state_code", "left_semi")
+        self._add_totals(listed.groupBy(*tone.STATE_DAY).agg(*sums), run)
+
+    def totals_per_copy(self, batch: DataFrame) -> DataFrame:
+        """Totals per delivered `copy` of an archive, day and region; at least one row per copy."""
+        file_name = "substring_index(member_name, '/', -1)"
+        is_wanted = is_daily_name(file_name, news_files.FILE_SUFFIX, self.period)
+        chunks = derive(
+            archives.text_chunks(derive(batch, copy="monotonically_increasing_id()")),
+            file_date=f"if({is_wanted}, {leading_day(file_name)}, NULL)",
+            text=f"if({is_wanted}, text, NULL)",
+        )
+        checked = news_files.check_laid_out(archives.chunk_lines(news_files.with_layout(chunks)))
+        regions = "explode_outer(if(verdict = 'good', array_distinct(regions), NULL))"
+        return (
+            derive(tone.locate(checked), state_code=regions)
+            .groupBy("archive_id", "copy", "failed", *tone.STATE_DAY)
+            .agg(*named(records="count(score)", score_sum="sum(score)"))
+        )
+
+    def failed_archives(self) -> DataFrame:
+        """The ids of the downloads that couldn't be used."""
+        log = self.saved("archives").read_or_empty("archive_id bigint, failed boolean")
+        return log.where("failed").select("archive_id")
 
     def daily_tone(self) -> DataFrame:
         """`records`, `tone` and number of `archives` of every day and state with news so far."""

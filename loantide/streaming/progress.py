@@ -6,17 +6,24 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from loantide.runtime import session_settings
 from loantide.sources.tables import SCHEMAS
 
-FILES_PER_BATCH = 1000
+BYTES_PER_BATCH = 64 << 30
 
 
-def folder_watcher(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader of new files. They must appear whole, by a move or an atomic upload."""
+def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of new files. They must appear whole, by a move or an atomic upload.
+
+    A batch takes about `BYTES_PER_BATCH`, unless a number of files is given.
+    """
+    if files_per_batch is None:
+        reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    else:
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a file whose timestamp is a week older than the newest it has seen.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.option("maxFileAge", "36500d")
 
 
 def watch_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that land in `folder`, with the schema of the table `name`."""
     reader = folder_watcher(spark, files_per_batch).schema(SCHEMAS[name])
