@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantide.functions.sql import named
 from loantide.llm.corpus import label_lookup, texts
 from loantide.llm.execution import lists, map_slabs, numbers, stage, sum_slabs, text_score
 from loantide.llm.hinge import fit_hinge

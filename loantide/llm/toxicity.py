@@ -109,41 +109,32 @@ def fit_toxicity(
     """
     if labels is None:
         labels = small_frame(docs.sparkSession, [], "doc_id bigint, label int")
-    labelled = texts(docs).join(label_lookup(labels), "doc_id", "left").select("label", "text")
+    known = label_lookup(labels)
+    labelled = texts(docs).join(known, "doc_id", "left").select("label", "text")
     examples = labelled.where("label IS NOT NULL")
     voters = (*voters, *_mined(_sample(examples, examples.count(), max_examples), max_terms))
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"needs 1 to {MAX_VOTERS} voters, those mined from labels included")
 
     jury = Jury(voters)
-    label_model, total = _fit_label_model(labelled, jury, len(voters))
+    label_model, total = _fit_label_model(texts(docs), known, jury)
     posterior = text_score(
-        lambda some: label_model.posterior(_bits(jury.votes(some), len(voters))), F.col("text")
+        lambda some: label_model.posterior(jury.spelled_out(jury.votes(some))), F.col("text")
     )
     sample = _sample(labelled, total, max_examples, posterior)
     terms = np.union1d(_telling_terms(sample, _POSSIBLE, max_terms)[0], jury.terms)
     return ToxicityModel(terms, *_fit_classifier(sample, terms), voters, label_model)
 
 
-def _bits(votes: np.ndarray, size: int) -> np.ndarray:
-    return votes[:, None] >> np.arange(size) & 1
-
-
-def _fit_label_model(labelled: DataFrame, jury: Jury, size: int) -> tuple[LabelModel, int]:
+def _fit_label_model(docs: DataFrame, known: DataFrame, jury: Jury) -> tuple[LabelModel, int]:
     """The model of all votes, and the number of documents. Only pattern counts are collected."""
-    patterns = (
-        map_slabs(
-            labelled,
-            lambda batch, some: [batch["label"], jury.votes(some)],
-            "label double, votes bigint",
-        )
-        .groupBy("label", "votes")
-        .count()
-        .toArrow()
-        .sort_by([("label", "ascending"), ("votes", "ascending")])
+    voted = map_slabs(
+        docs, lambda batch, some: [batch["doc_id"], jury.votes(some)], "doc_id bigint, votes bigint"
     )
+    patterns = voted.join(known, "doc_id", "left").groupBy("label", "votes").count().toArrow()
+    patterns = patterns.sort_by([("label", "ascending"), ("votes", "ascending")])
     labels, votes, counts = (numbers(patterns[name]) for name in ("label", "votes", "count"))
-    return LabelModel.fit(_bits(votes, size), labels, counts), int(counts.sum())
+    return LabelModel.fit(jury.spelled_out(votes), labels.astype(float), counts), int(counts.sum())
 
 
 def _sample(rows: DataFrame, total: int, size: int, otherwise: Column | None = None) -> _Sample:

@@ -98,7 +98,7 @@ class Jury:
 
     def __init__(self, voters: Sequence[Voter]):
         ballots: dict[int, int] = {}
-        self._patterns = {}
+        self._size, self._patterns = len(voters), {}
         for number, voter in enumerate(voters):
             if isinstance(voter, Pattern):
                 self._patterns[number] = voter.expression
@@ -117,3 +117,7 @@ class Jury:
         for number, expression in self._patterns.items():
             votes[numbers(pc.match_substring_regex(column, expression))] |= 1 << number
         return votes
+
+    def spelled_out(self, votes: np.ndarray) -> np.ndarray:
+        """The numbers from `votes` as rows of 0 and 1, with a column per voter."""
+        return votes[:, None] >> np.arange(self._size) & 1
