@@ -23,8 +23,8 @@ from loantide.functions.sql import named
 from loantide.llm.corpus import DOC_ID, TEXT, label_lookup, texts
 from loantide.llm.execution import lists, map_slabs, numbers, stage, sum_slabs, text_score
 from loantide.llm.label_model import LabelModel
-from loantide.llm.voters import STANDARD_VOTERS, Jury, Lexicon, TermList, Voter, all_terms, is_stem
-from loantide.llm.words import Words, mix, run_sets, run_sums
+from loantide.llm.voters import STANDARD_VOTERS, Jury, Lexicon, TermList, Voter, is_stem, term_sets
+from loantide.llm.words import Words, mix, run_sums
 from loantide.runtime import small_frame
 
 MAX_EXAMPLES = 20_000
@@ -178,7 +178,7 @@ def _telling_terms(sample: _Sample, least_share: float, most: int) -> tuple[np.n
     """The terms that go with toxic texts beyond chance, and the toxic share of each one's texts."""
 
     def count(batch: pa.RecordBatch, some: list[bytes]) -> list:
-        terms, bounds = run_sets(*all_terms(some))
+        terms, bounds = term_sets(some)
         return [terms, np.repeat(numbers(batch["target"]), np.diff(bounds)), np.ones(len(terms))]
 
     usual = (sample.toxic + 0.5) / (sample.count + 1)

@@ -1,7 +1,7 @@
 """Rules that each vote on whether a text is toxic, and the terms that they and the classifier see.
 
-A term is a word or a stem, which is the first few bytes of a word. It is a 64-bit hash whose lowest
-bit tells which of the two it is.
+A term is a word, a stem (the first few bytes of a word), or a stem that several different words of
+the text share. It is a 64-bit hash whose two lowest bits tell which of these it is.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,10 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from loantide.llm.execution import numbers
-from loantide.llm.words import AT_PUNCTUATION, Words, mix, octets, owners_of, run_sets
+from loantide.llm.words import AT_PUNCTUATION, Words, chain, mix, octets, owners_of, run_sets
 
 STEM_BYTES = (4, 5, 6, 7)
 
+_STEM, _SHARED, _KIND_BITS = 1, 2, 2
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -29,7 +31,7 @@ class Lexicon:
     def of(cls, name: str, words: Iterable[str]) -> "Lexicon":
         """The lexicon of some whole words. Case doesn't matter for A-Z."""
         hashes = Words.of([" ".join(words).encode()], AT_PUNCTUATION).hashes()
-        return cls(name, tuple((hashes.view(np.int64) & ~1).tolist()))
+        return cls(name, tuple((hashes.view(np.int64) << _KIND_BITS).tolist()))
 
 
 @dataclass(frozen=True)
@@ -61,20 +63,28 @@ STANDARD_VOTERS: tuple[Voter, ...] = (
 
 def is_stem(terms: np.ndarray) -> np.ndarray:
     """Which terms are stems and not words."""
-    return terms & 1 == 1
+    return terms & _STEM > 0
 
 
-def all_terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of each text, with repeats, and their bounds."""
+def term_sets(
+    texts: Sequence[bytes], sieve: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of each text and their bounds; with a `sieve`, only those that pass it."""
     words = Words.of(texts, AT_PUNCTUATION)
-    lengths = words.ends - words.starts
-    columns = 1 + len(STEM_BYTES)
-    terms = np.repeat(words.hashes().view(np.int64) & ~1, columns).reshape(-1, columns)
-    fronts = octets(words.data, words.starts, lengths)
-    for column, size in enumerate(STEM_BYTES, start=1):
-        long = np.flatnonzero(lengths >= size)
-        terms[long, column] = mix(fronts[long] << np.uint64(64 - 8 * size)).view(np.int64) | 1
-    return terms.ravel(), words.bounds * columns
+    hashes, owners = words.hashes(), owners_of(words.bounds)
+    firsts = np.flatnonzero(~pd.Index(chain(owners.view(np.uint64), hashes)).duplicated())
+    lengths = words.ends[firsts] - words.starts[firsts]
+    fronts = octets(words.data, words.starts[firsts], lengths)
+    stems = (mix(fronts << np.uint64(64 - 8 * size)) for size in STEM_BYTES)
+    terms = np.column_stack([hashes[firsts], *stems]).view(np.int64)
+    exists = lengths[:, None] >= [0, *STEM_BYTES]
+    if sieve is not None:
+        exists &= sieve[terms & len(sieve) - 1]
+    word, kind = np.divmod(np.flatnonzero(exists), terms.shape[1])
+    terms = terms[word, kind] << _KIND_BITS | (kind > 0) * _STEM
+    in_text = chain(owners[firsts[word]].view(np.uint64), terms.view(np.uint64))
+    terms |= pd.Index(in_text).duplicated() * _SHARED
+    return run_sets(terms, np.searchsorted(firsts[word], words.bounds))
 
 
 class TermList:
@@ -83,14 +93,14 @@ class TermList:
     def __init__(self, terms: np.ndarray):
         self._index = pd.Index(terms)
         self._sieve = np.zeros(1 << 18, bool)
-        self._sieve[terms & len(self._sieve) - 1] = True
+        self._sieve[terms >> _KIND_BITS & len(self._sieve) - 1] = True
 
     def found_in(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The places in the list of the terms that each text has, ascending, and their bounds."""
-        terms, bounds = all_terms(texts)
-        likely = np.flatnonzero(self._sieve[terms & len(self._sieve) - 1])
-        places = self._index.get_indexer(terms[likely]).astype(np.int32)
-        return run_sets(places[places >= 0], np.searchsorted(likely[places >= 0], bounds))
+        """The places in the list of the terms that each text has, and their bounds."""
+        terms, bounds = term_sets(texts, self._sieve)
+        places = self._index.get_indexer(terms).astype(np.int32)
+        listed = np.flatnonzero(places >= 0)
+        return places[listed], np.searchsorted(listed, bounds)
 
 
 class Jury:
