@@ -2,7 +2,8 @@
 
 1. Documents with the same set of shingles collapse into one node.
 2. Nodes meet on the tokens of their prefix under the first order, rare words first. The smallest
-   node that has a token is its anchor, and all nodes that meet one anchor form a crowd.
+   node that has a token is its anchor, and all nodes that meet one anchor form a crowd. Prefixes
+   are a little longer than needed, so a node can leave the crowds that it only meets by chance.
 3. A task takes a crowd, intersects the prefix filters of the other orders and verifies what is
    left (see `prefix_filters`). Candidate pairs never become rows.
 4. A crowd too large for a task is cut into blocks, each with a copy of the anchor. That links most
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loantide.functions.sql import derive, named
@@ -39,6 +40,7 @@ from loantide.llm.prefix_filters import (
     WORD_SLOTS,
     ShingleSets,
     candidates,
+    spare_tokens,
     verified_links,
     word_slots,
 )
@@ -135,7 +137,8 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     nodes = signed.where("node = row AND size > 0")
     weight = f"least(size + {_NODE_WEIGHT}, {similarity.block_shingles // 4})"
 
-    crowds = stage(_crowds(nodes.selectExpr("node", "node AS label", "explode(prefix) AS token")))
+    postings = nodes.selectExpr("node", "node AS label", "spare", "explode(prefix) AS token")
+    crowds = stage(_without_chance_meetings(_crowds(postings)))
     wanted = nodes.join(crowds.lookup, "node", "left_semi")
     wanted = stage(wanted.selectExpr("key", "node", f"{weight} AS weight"))
     bodies = stage(texts.join(wanted.lookup, "key").select("node", "text").distinct()).rows
@@ -179,14 +182,15 @@ def _shingler(texts: DataFrame, width: int) -> Shingler:
 
 
 def _signatures(texts: DataFrame, shingler: Shingler, percent: int) -> DataFrame:
-    """Per row, a number of its own and the `size`, 128-bit `digest` and `prefix` of its set."""
+    """Per row, its own number and its set's `size`, `digest`, `prefix` and `spare` tokens."""
 
     def sign(batch: pa.RecordBatch, some: list[bytes]) -> list:
         sets = shingler(some)
         digests = [xxhash.xxh3_128_digest(sets[number]) for number in range(len(some))]
-        return [batch["key"], sets.sizes, digests, _token_lists(sets.prefixes(percent))]
+        prefixes = _token_lists(sets.prefixes(percent, generous=True))
+        return [batch["key"], sets.sizes, digests, prefixes, spare_tokens(sets.sizes, percent)]
 
-    schema = f"key {KEY_TYPE}, size bigint, digest binary, prefix array<bigint>"
+    schema = f"key {KEY_TYPE}, size bigint, digest binary, prefix array<bigint>, spare bigint"
     return derive(
         map_slabs(texts, sign, schema),
         row="monotonically_increasing_id()",
@@ -199,15 +203,25 @@ def _token_lists(sets: ShingleSets) -> pa.Array:
 
 
 def _crowds(postings: DataFrame) -> DataFrame:
-    """`anchor`, `node` and `label` for the postings of tokens that nodes of two labels share."""
+    """Each node with the anchors that it meets on a `token`, and on how many `tokens` it does.
+
+    A token counts only if nodes of at least two labels have it.
+    """
     anchors = (
         postings.groupBy("token")
         .agg(*named(anchor="min(node)", is_mixed="min(label) < max(label)"))
         .where("is_mixed")
         .select("token", "anchor")
     )
-    met = postings.join(stage(anchors).lookup, "token")
-    return met.select("anchor", "node", "label").distinct()
+    met = postings.join(stage(anchors).lookup, "token").drop("token")
+    return met.groupBy(met.columns).agg(F.count("*").alias("tokens"))
+
+
+def _without_chance_meetings(crowds: DataFrame) -> DataFrame:
+    """Let each node spend its `spare` tokens on leaving the crowds that it meets on the fewest."""
+    weakest_first = Window.partitionBy("node").orderBy("tokens", F.desc("anchor"))
+    staying = crowds.withColumn("spent", F.sum("tokens").over(weakest_first)).where("spent > spare")
+    return _crowds(stage(staying.selectExpr("node", "label", "anchor AS token")).rows)
 
 
 def _around_anchors(crowds: DataFrame, similarity: Similarity) -> DataFrame:

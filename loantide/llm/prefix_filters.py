@@ -2,7 +2,7 @@
 
 If two sets have a Jaccard similarity of at least t, then under any order of all tokens their first
 n - ceil(t * n) + 1 tokens overlap. Each order is thus a filter that loses no link, and so is the
-intersection of several.
+intersection of several. Prefixes that are longer by k tokens share at least k + 1.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +21,11 @@ def word_slots(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & WORD_SLOTS - 1
 
 
+def spare_tokens(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many tokens of a generous prefix a set may ignore: about a tenth, freely chosen."""
+    return sizes * min(percent, 100 - percent) // 800
+
+
 @dataclass(frozen=True)
 class ShingleSets:
     """Set `i` is `tokens[bounds[i]:bounds[i + 1]]`, in ascending order."""
@@ -54,10 +59,16 @@ class ShingleSets:
         """The same sets, with each token replaced by its rank in another order."""
         return ShingleSets(*run_sets(ranks, self.bounds))
 
-    def prefixes(self, percent: int) -> "ShingleSets":
-        """As many first tokens of each set as it takes to meet every set that similar."""
+    def prefixes(self, percent: int, generous: bool = False) -> "ShingleSets":
+        """As many first tokens of each set as it takes to meet every set that similar.
+
+        Generous prefixes still meet after both sets have ignored their `spare_tokens`.
+        """
         sizes = self.sizes
-        lengths = np.minimum(sizes - (sizes * percent + 99) // 100 + 1, sizes)
+        lengths = sizes - (sizes * percent + 99) // 100 + 1
+        if generous:
+            lengths += spare_tokens(sizes, percent) + spare_tokens(sizes * 100 // percent, percent)
+        lengths = np.minimum(lengths, sizes)
         return ShingleSets(self.tokens[ranges(self.bounds[:-1], lengths)], bounds_of(lengths))
 
     def with_last(self, number: int) -> "ShingleSets":
