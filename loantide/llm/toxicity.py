@@ -8,11 +8,12 @@
    and it also picks up terms that no voter knows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import Matrices
@@ -118,9 +119,10 @@ def fit_toxicity(
 
     jury = Jury(voters)
     label_model, total = _fit_label_model(texts(docs), known, jury)
-    posterior = text_score(
-        lambda some: label_model.posterior(jury.spelled_out(jury.votes(some))), F.col("text")
-    )
+
+    def posterior(some: list[bytes]) -> np.ndarray:
+        return label_model.posterior(jury.spelled_out(jury.votes(some)))
+
     sample = _sample(labelled, total, max_examples, posterior)
     terms = np.union1d(_telling_terms(sample, _POSSIBLE, max_terms)[0], jury.terms)
     return ToxicityModel(terms, *_fit_classifier(sample, terms), voters, label_model)
@@ -137,7 +139,7 @@ def _fit_label_model(docs: DataFrame, known: DataFrame, jury: Jury) -> tuple[Lab
     return LabelModel.fit(jury.spelled_out(votes), labels.astype(float), counts), int(counts.sum())
 
 
-def _sample(rows: DataFrame, total: int, size: int, otherwise: Column | None = None) -> _Sample:
+def _sample(rows: DataFrame, total: int, size: int, otherwise: Callable | None = None) -> _Sample:
     """About `size` of the `total` rows, as `text` and `target`: the label, or else `otherwise`.
 
     A text is left out if earlier ones have the same value in half of its MinHash sketch.
@@ -151,14 +153,14 @@ def _sample(rows: DataFrame, total: int, size: int, otherwise: Column | None = N
             for seed in range(_SKETCH_SIZE)
         ]
         sketches = lists(np.column_stack(least).ravel(), np.arange(len(some) + 1) * _SKETCH_SIZE)
-        return [batch["draw"], batch["target"], batch["text"], sketches]
+        target = pc.coalesce(batch["label"], otherwise(some)) if otherwise else batch["label"]
+        return [batch["draw"], target, batch["text"], sketches]
 
-    target = F.col("label") if otherwise is None else F.coalesce("label", otherwise)
     drawn = (
         rows.where(f"pmod(xxhash64(text), {max(total, 1)}) < {size}")
         .groupBy("text")
         .agg(F.avg("label").alias("label"))
-        .select(F.xxhash64("text").alias("draw"), target.alias("target"), "text")
+        .withColumn("draw", F.xxhash64("text"))
     )
     schema = "draw bigint, target double, text string, sketch array<bigint>"
     drawn = stage(map_slabs(drawn, sketch, schema)).rows
