@@ -5,6 +5,7 @@ there. The forward recursion adds up all paths in log space.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from loantide.llm.vocabularies import WORD_MARK, piece_scores
 from loantide.llm.words import bounds_of, owners_of
 
-_ARRAY_WORD_BYTES = 96
+_FEWEST_SIDE_BY_SIDE = 24
 _RANK_OFFSET = 10
 
 Edges = tuple[np.ndarray, np.ndarray, np.ndarray] | tuple[int, int, int]
@@ -75,8 +76,8 @@ class PieceTrie:
 class Lattices:
     """The lattices of some words, each with the word mark in front.
 
-    Words of ordinary length advance side by side. The edges of a very long one are found and
-    followed one at a time, which takes no memory beyond its nodes.
+    The words advance side by side. Once only a few long ones are left, their remaining edges are
+    found and followed one at a time, which takes no memory beyond their nodes.
     """
 
     def __init__(self, trie: PieceTrie, words: Sequence[bytes]):
@@ -85,16 +86,15 @@ class Lattices:
         self._data = b"".join(mark + word + b" " for word in words)
         self._bounds = bounds_of([len(mark) + len(word) + 1 for word in words])
         self._firsts, self._lasts = self._bounds[:-1], self._bounds[1:] - 1
-        is_long = self._lasts - self._firsts > _ARRAY_WORD_BYTES
-        self._long = np.column_stack([self._firsts, self._lasts])[is_long].tolist()
 
         self._arrays: list[Edges] = []
         codes = np.frombuffer(self._data, np.uint8)
-        starts, limits = self._firsts[~is_long], self._lasts[~is_long]
-        while len(starts):
+        starts, limits = self._firsts, self._lasts
+        while len(starts) >= _FEWEST_SIDE_BY_SIDE:
             self._arrays.extend(trie.edges_from_all(codes, starts, limits))
             going = starts + 1 < limits
             starts, limits = starts[going] + 1, limits[going]
+        self._tails = np.column_stack([starts, limits]).tolist()
 
     def log_probabilities(self, weights: np.ndarray) -> np.ndarray:
         """The natural log of each word's probability, given that of each piece."""
@@ -122,7 +122,10 @@ class Lattices:
 
     def _edges(self, step: int) -> Iterator[Edges]:
         """All edges, by ascending or descending start within each word."""
-        yield from self._arrays[::step]
-        for first, last in self._long:
-            for start in range(first, last)[::step]:
-                yield from self._trie.edges_from(self._data, start, last)
+        tails = (
+            edge
+            for first, last in self._tails
+            for start in range(first, last)[::step]
+            for edge in self._trie.edges_from(self._data, start, last)
+        )
+        return chain(*[self._arrays[::step], tails][::step])

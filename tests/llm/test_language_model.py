@@ -42,7 +42,8 @@ def word_model_rows(rows, is_held_out):
         yield doc_id, is_held_out(doc_id), len(own), sum(t in counts for t in own), total, base
 
 
-def test_forward_and_backward_sums_cover_every_segmentation():
+@pytest.mark.parametrize("copies", [1, 10, 30])
+def test_forward_and_backward_sums_cover_every_segmentation(copies):
     pieces = [MARK, MARK + b"a", b"a", b"b", b"ab", b"aba", b"bab", b"aa", b"x"]
     words = [b"a", b"abab", b"aaaaab", b"babaab", b"abab" + b"x" * 200 + b"aaba"]
     weights, counts = np.log(np.arange(1, 10) / 45), np.array([1, 2, 3, 4, 5])
@@ -52,9 +53,9 @@ def test_forward_and_backward_sums_cover_every_segmentation():
         logs.append(np.logaddexp.reduce([weights[path].sum() for path in paths]))
         for path in paths:
             np.add.at(uses, path, count * np.exp(weights[path].sum() - logs[-1]))
-    lattices = Lattices(PieceTrie(pieces), words)
-    assert lattices.log_probabilities(weights) == pytest.approx(logs)
-    assert lattices.expected_uses(weights, counts) == pytest.approx(uses)
+    lattices = Lattices(PieceTrie(pieces), words * copies)
+    assert lattices.log_probabilities(weights) == pytest.approx(logs * copies)
+    assert lattices.expected_uses(weights, np.tile(counts, copies)) == pytest.approx(uses * copies)
 
 
 def test_a_very_long_word_does_not_underflow():
