@@ -94,7 +94,7 @@ def test_a_half_unpacked_archive_is_neither_read_nor_reused(spark, tmp_path):
 def test_unpacking_decompresses_each_member_once(spark, tmp_path):
     unpacking.unpack(staged(spark, "source_archives", []), str(tmp_path))
     with patch.object(zipfile, "ZipExtFile", wraps=zipfile.ZipExtFile) as decompressor:
-        files = unpacking._Folder(f"file:{tmp_path}").add({"archive_id": 1, "payload": SOUND})
+        files = unpacking._Folder(f"file:{tmp_path}", "").add({"archive_id": 1, "payload": SOUND})
     assert decompressor.call_count == len(files) == 2
 
 
