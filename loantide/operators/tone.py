@@ -108,6 +108,12 @@ def daily_totals(
     return region_totals(located, period, **more).join(states, "state_code", "left_semi")
 
 
+def pooled(totals: DataFrame, *counts: str) -> DataFrame:
+    """Add up the totals, and any further `counts`, that share a day and state."""
+    sums = {name: f"sum({name})" for name in ("records", "score_sum", *counts)}
+    return totals.groupBy(*STATE_DAY).agg(*named(**sums))
+
+
 def mean_tone(totals: DataFrame, *kept: str) -> DataFrame:
     """Daily totals as `records` and mean `tone`, followed by the `kept` expressions."""
     return totals.selectExpr(*STATE_DAY, "records", "score_sum / records AS tone", *kept)

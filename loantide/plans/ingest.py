@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loantide.functions.sql import derive
+from loantide.functions.sql import derive, named
 from loantide.operators import loans as loan_ops
 from loantide.operators import tone
 from loantide.runtime import materialize_columnar
@@ -31,13 +31,28 @@ def unpack_loans(
 
 
 def sift_news(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part the checked lines of text files into located records and numbered bad lines.
+    """Part the checked lines of text files into totals per split and region, and bad lines.
 
-    The raw text is read once for both. Of a good line only its score and regions are kept.
+    The raw text is read once for both, and good lines are summed before anything is written.
     """
-    slim = derive(tone.locate(checked), line_text="if(verdict = 'good', NULL, line_text)")
-    kept = materialize_columnar(slim.drop(*news_files.FIELDS))
-    return kept.where("verdict = 'good'"), text_files.number_lines(news_files.bad_lines(kept), kept)
+    fault = "struct(position, verdict, field_count, line_text)"
+    mentions = derive(tone.locate(checked), fault=f"if({news_files.IS_BAD}, {fault}, NULL)")
+    regions = "if(verdict = 'good', array_distinct(regions), NULL)"
+    kept = materialize_columnar(
+        mentions.selectExpr("*", f"posexplode_outer({regions}) AS (mention, state_code)")
+        .groupBy("file_path", "file_name", "split_start", *tone.STATE_DAY, "fault")
+        .agg(
+            *named(
+                records="count(score)",
+                score_sum="sum(score)",
+                lines="count_if(coalesce(mention, 0) = 0)",
+                first_position="min(position)",
+            )
+        )
+    )
+    totals = kept.where("state_code IS NOT NULL").drop("fault", "lines", "first_position")
+    bad = kept.where("fault IS NOT NULL").select("file_path", "file_name", "split_start", "fault.*")
+    return totals, text_files.number_lines(bad, kept)
 
 
 def read_news_folder(
@@ -47,21 +62,20 @@ def read_news_folder(
     period: Period = NEWS_PERIOD,
     strict: bool = False,
 ) -> DataFrame:
-    """The located records of the daily files under `folder`.
+    """`records` and `score_sum` per split and region of the daily files under `folder`.
 
     Bad lines go to `quarantine`. A strict run then raises `BadNewsLineError` if there are any.
     """
-    located, bad = sift_news(news_files.check_folder(spark, folder, period))
+    totals, bad = sift_news(news_files.check_folder(spark, folder, period))
     news_files.quarantine(bad, quarantine, strict)
-    return located
+    return totals
 
 
 def save_daily_tone(
-    located: DataFrame, states: DataFrame, table: SavedTable, period: Period = NEWS_PERIOD
+    totals: DataFrame, states: DataFrame, table: SavedTable, period: Period = NEWS_PERIOD
 ) -> DataFrame:
     """Replace `table` with the tone of every state on every day, and return the saved rows."""
-    daily = tone.mean_tone(tone.daily_totals(located, states, period))
-    table.replace(tone.fill_days(daily, states, period))
+    table.replace(tone.fill_days(tone.mean_tone(tone.pooled(totals)), states, period))
     return table.read()
 
 

@@ -51,10 +51,13 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return derive(lines, position="monotonically_increasing_id()")
 
 
-def number_lines(selected: DataFrame, all_lines: DataFrame) -> DataFrame:
-    """Give `selected`, a subset of the materialized `all_lines`, its `line_no` within each file."""
-    splits = all_lines.groupBy("file_path", "split_start").agg(
-        *named(first_position="min(position)", lines="count(*)")
+def number_lines(selected: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give some lines their `line_no` within each file.
+
+    `counts` covers all lines of the same scan, in groups with `lines` and a `first_position`.
+    """
+    splits = counts.groupBy("file_path", "split_start").agg(
+        *named(first_position="min(first_position)", lines="sum(lines)")
     )
     lines_before = "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start) - lines"
     shifts = splits.selectExpr(

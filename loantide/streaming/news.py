@@ -34,12 +34,13 @@ class _ToneJob:
     def _start(self, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
         return progress.start(self.states.sparkSession, writer, self.output, every)
 
-    def _add_totals(self, totals: DataFrame, run: str) -> None:
+    def _add_totals(self, totals: DataFrame, run: str, *counts: str) -> None:
         """Add a batch's totals to the saved ones, which the calendar bounds, as its last step."""
         table = self.saved("daily_totals")
-        both = totals.unionByName(table.read()) if table.exists() else totals
-        sums = {name: f"sum({name})" for name in totals.drop(*tone.STATE_DAY).columns}
-        table.replace(both.groupBy(*tone.STATE_DAY).agg(*named(**sums)), run=run)
+        totals = totals.join(self.states, "state_code", "left_semi")
+        if table.exists():
+            totals = totals.unionByName(table.read(), allowMissingColumns=True)
+        table.replace(tone.pooled(totals, *counts), run=run)
 
     def _pooled_tone(self, *counts: str) -> DataFrame:
         """Daily tone from the totals of all finished batches."""
@@ -65,9 +66,9 @@ class ToneFromFiles(_ToneJob):
         with cached(batch):
             lines = text_files.with_positions(batch)
             headers = news_files.first_lines(lines.where("split_start = 0"), "position")
-            located, bad = sift_news(news_files.check_lines(lines, headers))
+            totals, bad = sift_news(news_files.check_lines(lines, headers))
         self.saved("quarantine").append(news_files.quarantine_rows(bad), run)
-        self._add_totals(tone.daily_totals(located, self.states, self.period), run)
+        self._add_totals(totals, run)
 
     def daily_tone(self) -> DataFrame:
         """`records` and `tone` of every day and state with news so far."""
@@ -95,17 +96,14 @@ class ToneFromArchives(_ToneJob):
             earlier = log.read().where(f"batch_id < {batch_id}").select("archive_id")
             repeated = earlier.join(batch.select("archive_id"), "archive_id", "left_semi")
             batch = batch.join(broadcast_if_small(repeated), "archive_id", "left_anti")
-        copies = materialize(self.totals_per_copy(batch))
+        copies = materialize(self._totals_per_copy(batch))
         first = "copy = min(copy) OVER (PARTITION BY archive_id)"
         unique = derive(copies, is_first=first).where("is_first")
         outcomes = unique.selectExpr("archive_id", "failed", f"{batch_id}L AS batch_id")
         log.append(outcomes.distinct(), run)
+        self._add_totals(derive(unique, archives="1L"), run, "archives")
 
-        sums = named(records="sum(records)", score_sum="sum(score_sum)", archives="count(*)")
-        listed = unique.join(self.states, "state_code", "left_semi")
-        self._add_totals(listed.groupBy(*tone.STATE_DAY).agg(*sums), run)
-
-    def totals_per_copy(self, batch: DataFrame) -> DataFrame:
+    def _totals_per_copy(self, batch: DataFrame) -> DataFrame:
         """Totals per delivered `copy` of an archive, day and region; at least one row per copy."""
         file_name = "substring_index(member_name, '/', -1)"
         is_wanted = is_daily_name(file_name, news_files.FILE_SUFFIX, self.period)
