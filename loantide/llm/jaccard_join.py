@@ -205,7 +205,8 @@ def _token_lists(sets: ShingleSets) -> pa.Array:
 def _crowds(postings: DataFrame) -> DataFrame:
     """Each node with the anchors that it meets on a `token`, and on how many `tokens` it does.
 
-    A token counts only if nodes of at least two labels have it.
+    A token counts only if nodes of at least two labels have it. Such tokens grow with the corpus,
+    so they aren't broadcast. They are written first, which lets the join split its hot tokens.
     """
     anchors = (
         postings.groupBy("token")
@@ -213,7 +214,7 @@ def _crowds(postings: DataFrame) -> DataFrame:
         .where("is_mixed")
         .select("token", "anchor")
     )
-    met = postings.join(stage(anchors).lookup, "token").drop("token")
+    met = postings.join(stage(anchors).rows, "token").drop("token")
     return met.groupBy(met.columns).agg(F.count("*").alias("tokens"))
 
 
