@@ -1,12 +1,14 @@
 """Lattice probabilities, against listing every segmentation."""
 
 import math
+import struct
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from loantide.llm import queries
 from loantide.llm.language_model import score_documents
@@ -32,6 +34,20 @@ def segmentations(text, pieces):
             yield from ([number, *rest] for rest in segmentations(text[len(piece) :], pieces))
 
 
+def unigram_model(chance_of):
+    """The protocol buffer of a SentencePiece unigram model with some short, made-up pieces."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown = 1, 2
+    pieces = (piece(text, math.log(chance), normal) for text, chance in chance_of.items())
+    return piece("<unk>", 0, unknown) + b"".join(pieces)
+
+
 def word_model_rows(rows, is_held_out):
     tokens = [(doc_id, [*words_of(text), " end"]) for doc_id, text in rows]
     counts = Counter(token for doc_id, own in tokens if not is_held_out(doc_id) for token in own)
@@ -78,6 +94,17 @@ def test_without_training_the_score_is_that_of_the_whole_lattice(spark, model_pa
     assert_rows(rows_of(scored, "doc_id", "n_known", "score"), expected)
 
 
+def test_a_unigram_model_weighs_the_segmentations_that_its_library_lists(spark, tmp_path):
+    chance_of = {"▁": 0.1, "▁a": 0.2, "a": 0.25, "b": 0.15, "ab": 0.2, "bab": 0.1, "z": 1e-12}
+    path, text = tmp_path / "unigram.model", "abab bab aab"
+    path.write_bytes(unigram_model(chance_of))
+    listed = SentencePieceProcessor(model_file=str(path)).nbest_encode_as_pieces(text, 500)
+    assert 20 < len(listed) < 500
+    marginal = sum(math.prod(0.999 * chance_of[piece] for piece in pieces) for pieces in listed)
+    scored = score_documents(documents(spark, [(1, text)]), str(path), rounds=0)
+    assert scored.first().score == pytest.approx(math.log10(0.001 * marginal))
+
+
 def test_odd_rows_score_the_same_by_broadcast_and_by_join(spark, model_path):
     rows = [*odd_rows(), *((number, prose(number, 50)) for number in range(30))]
     docs, held_out = documents(spark, rows), F.col("doc_id") % 3 == 1
