@@ -6,18 +6,20 @@ there. The forward recursion adds up all paths in log space.
 
 from collections.abc import Iterator, Sequence
 from itertools import chain
+from math import exp, inf, log1p
 
 import numpy as np
 import pandas as pd
 from sentencepiece import SentencePieceProcessor
 
 from loantide.llm.vocabularies import WORD_MARK, piece_scores
-from loantide.llm.words import bounds_of, owners_of
+from loantide.llm.words import bounds_of, owners_of, ranges
 
-_FEWEST_SIDE_BY_SIDE = 24
+_FEWEST_SIDE_BY_SIDE = 128
+_STRETCH_BYTES = 1 << 14
 _RANK_OFFSET = 10
 
-Edges = tuple[np.ndarray, np.ndarray, np.ndarray] | tuple[int, int, int]
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def vocabulary(model_path: str) -> tuple[list[bytes], np.ndarray]:
@@ -48,9 +50,8 @@ class PieceTrie:
         self._steps = pd.Index([-1, *(node[text[:-1]] << 8 | text[-1] for text in beginnings[1:])])
         self._piece_at = np.full(len(beginnings), -1)
         self._piece_at[[node[piece] for piece in pieces]] = np.arange(len(pieces))
-        self._piece_of = dict(zip(beginnings, self._piece_at.tolist(), strict=True))
 
-    def edges_from_all(
+    def edges_from(
         self, codes: np.ndarray, starts: np.ndarray, limits: np.ndarray
     ) -> Iterator[Edges]:
         """Starts, ends and pieces of the matches at many places, one length after the other."""
@@ -63,38 +64,28 @@ class PieceTrie:
             going = np.flatnonzero((nodes > 0) & (ends < limits))
             nodes, starts, ends, limits = nodes[going], starts[going], ends[going], limits[going]
 
-    def edges_from(self, data: bytes, start: int, limit: int) -> Iterator[Edges]:
-        """Start, end and piece of each match at one place."""
-        for end in range(start + 1, limit + 1):
-            piece = self._piece_of.get(data[start:end])
-            if piece is None:
-                return
-            if piece >= 0:
-                yield start, end, piece
-
 
 class Lattices:
     """The lattices of some words, each with the word mark in front.
 
     The words advance side by side. Once only a few long ones are left, their remaining edges are
-    found and followed one at a time, which takes no memory beyond their nodes.
+    found for a stretch at a time and followed in turn, so memory grows only with their nodes.
     """
 
     def __init__(self, trie: PieceTrie, words: Sequence[bytes]):
         mark = WORD_MARK.encode()
         self._trie = trie
-        self._data = b"".join(mark + word + b" " for word in words)
+        self._codes = np.frombuffer(b"".join(mark + word + b" " for word in words), np.uint8)
         self._bounds = bounds_of([len(mark) + len(word) + 1 for word in words])
         self._firsts, self._lasts = self._bounds[:-1], self._bounds[1:] - 1
 
         self._arrays: list[Edges] = []
-        codes = np.frombuffer(self._data, np.uint8)
         starts, limits = self._firsts, self._lasts
         while len(starts) >= _FEWEST_SIDE_BY_SIDE:
-            self._arrays.extend(trie.edges_from_all(codes, starts, limits))
+            self._arrays.extend(trie.edges_from(self._codes, starts, limits))
             going = starts + 1 < limits
             starts, limits = starts[going] + 1, limits[going]
-        self._tails = np.column_stack([starts, limits]).tolist()
+        self._tails = ranges(starts, limits - starts)
 
     def log_probabilities(self, weights: np.ndarray) -> np.ndarray:
         """The natural log of each word's probability, given that of each piece."""
@@ -106,26 +97,45 @@ class Lattices:
         forward += (np.log(counts) - forward[self._lasts])[owners_of(self._bounds)]
         backward = np.full(len(forward), -np.inf)
         backward[self._lasts] = 0
+        for starts, ends, pieces in self._tail_edges(step=-1):
+            _follow_in_turn(backward, ends, starts, weights[pieces])
+        for starts, ends, pieces in reversed(self._arrays):
+            backward[starts] = np.logaddexp(backward[starts], backward[ends] + weights[pieces])
         uses = np.zeros(len(weights))
-        for start, end, piece in self._edges(step=-1):
-            onward = weights[piece] + backward[end]
-            backward[start] = np.logaddexp(backward[start], onward)
-            np.add.at(uses, piece, np.exp(forward[start] + onward))
+        for starts, ends, pieces in chain(self._arrays, self._tail_edges(step=1)):
+            np.add.at(uses, pieces, np.exp(forward[starts] + weights[pieces] + backward[ends]))
         return uses
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        forward = np.full(len(self._data), -np.inf)
+        forward = np.full(len(self._codes), -np.inf)
         forward[self._firsts] = 0
-        for start, end, piece in self._edges(step=1):
-            forward[end] = np.logaddexp(forward[end], forward[start] + weights[piece])
+        for starts, ends, pieces in self._arrays:
+            forward[ends] = np.logaddexp(forward[ends], forward[starts] + weights[pieces])
+        for starts, ends, pieces in self._tail_edges(step=1):
+            _follow_in_turn(forward, starts, ends, weights[pieces])
         return forward
 
-    def _edges(self, step: int) -> Iterator[Edges]:
-        """All edges, by ascending or descending start within each word."""
-        tails = (
-            edge
-            for first, last in self._tails
-            for start in range(first, last)[::step]
-            for edge in self._trie.edges_from(self._data, start, last)
-        )
-        return chain(*[self._arrays[::step], tails][::step])
+    def _tail_edges(self, step: int) -> Iterator[Edges]:
+        """The remaining edges of the long words, in stretches, by ascending or descending start."""
+        for first in range(0, len(self._tails), _STRETCH_BYTES)[::step]:
+            starts = self._tails[first : first + _STRETCH_BYTES]
+            limits = self._lasts[np.searchsorted(self._lasts, starts)]
+            edges = np.hstack(list(self._trie.edges_from(self._codes, starts, limits)))
+            if edges.size:
+                yield tuple(edges[:, np.argsort(edges[0], kind="stable")[::step]])
+
+
+def _follow_in_turn(
+    sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> None:
+    """Add edges that build on each other to the log `sums`. Plain floats are fastest at that."""
+    first, last = min(sources.min(), targets.min()), max(sources.max(), targets.max())
+    stretch = sums[first : last + 1].tolist()
+    edges = (sources - first).tolist(), (targets - first).tolist(), weights.tolist()
+    for source, target, weight in zip(*edges, strict=True):
+        new, old = stretch[source] + weight, stretch[target]
+        if new > old:
+            stretch[target] = new + log1p(exp(old - new))
+        elif new > -inf:
+            stretch[target] = old + log1p(exp(new - old))
+    sums[first : last + 1] = stretch

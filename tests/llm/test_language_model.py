@@ -58,7 +58,7 @@ def word_model_rows(rows, is_held_out):
         yield doc_id, is_held_out(doc_id), len(own), sum(t in counts for t in own), total, base
 
 
-@pytest.mark.parametrize("copies", [1, 10, 30])
+@pytest.mark.parametrize("copies", [1, 10, 30, 50, 130])
 def test_forward_and_backward_sums_cover_every_segmentation(copies):
     pieces = [MARK, MARK + b"a", b"a", b"b", b"ab", b"aba", b"bab", b"aa", b"x"]
     words = [b"a", b"abab", b"aaaaab", b"babaab", b"abab" + b"x" * 200 + b"aaba"]
@@ -79,6 +79,16 @@ def test_a_very_long_word_does_not_underflow():
     assert lattices.log_probabilities(np.log([0.5, 0.5])) == pytest.approx(20_001 * np.log(0.5))
 
 
+def test_pieces_that_cross_the_stretches_of_a_long_word_all_count():
+    # With these chances, two in three places end a piece, and both pieces are equally common.
+    size, weights = 100_000, np.log([1, 0.5, 0.5])
+    lattices = Lattices(PieceTrie([MARK, b"x", b"xx"]), [b"x" * size, b"x" * (size + 1)])
+    assert lattices.log_probabilities(weights) == pytest.approx(np.log([2 / 3, 2 / 3]))
+    marks, singles, doubles = lattices.expected_uses(weights, np.ones(2))
+    assert (marks, singles + 2 * doubles) == pytest.approx((2, 2 * size + 1), rel=1e-9)
+    assert singles == pytest.approx(doubles, abs=2)
+
+
 def test_without_training_the_score_is_that_of_the_whole_lattice(spark, model_path):
     chance_of = dict(zip(*vocabulary(model_path), strict=True))
     assert sum(chance_of.values()) == pytest.approx(1)
