@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loantide.llm.execution import stage
+from loantide.llm.execution import Staged, stage
+from loantide.llm.sifting import sifted_join
 from loantide.sources.tables import table_path
 
 DOC_ID = "cast(doc_id AS bigint)"
@@ -35,7 +36,7 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.expr(f"crc32(cast(doc_id AS string)) % {folds} <=> {fold}")
 
 
-def label_lookup(labels: DataFrame) -> DataFrame:
+def agreed_labels(labels: DataFrame) -> Staged:
     """One 0/1 `label` per `doc_id`, ready to be joined to documents.
 
     Null ids and labels other than 0 and 1 are ignored, and so is an id whose labels disagree.
@@ -47,23 +48,23 @@ def label_lookup(labels: DataFrame) -> DataFrame:
         .agg(F.min("given").alias("label"), F.max("given").alias("highest"))
         .where("label = highest")
     )
-    return stage(agreed.select("doc_id", "label")).lookup
+    return stage(agreed.select("doc_id", "label"))
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs` whose key isn't in the column `key` of `keys`."""
-    return _packed(docs).join(stage(keys.select("key")).lookup, "key", "left_anti").select("row.*")
+    return sifted_join(_packed(docs), stage(keys.select("key")), "key", "left_anti").select("row.*")
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of `docs` for each document that `verdicts(key, kept, repeats)` keeps.
 
-    Only the exceptions are joined, so a corpus with few of them is filtered without a shuffle.
+    Only the exceptions are joined, so the other rows can mostly stay where they are.
     """
     exceptions = stage(
         verdicts.where("NOT kept OR repeats > 1").select("key", "kept"), repeated="count_if(kept)"
     )
-    rows = _packed(docs).join(exceptions.lookup, "key", "left")
+    rows = sifted_join(_packed(docs), exceptions, "key", "left")
     kept = rows.where("kept IS NULL").select("row")
     if exceptions.measures["repeated"]:
         kept = kept.union(rows.where("kept").dropDuplicates(["key"]).select("row"))

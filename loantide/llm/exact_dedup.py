@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loantide.functions.sql import literal, named
 from loantide.llm.corpus import keep_once, keyed_texts
 from loantide.llm.execution import Staged, lists, slabs, stage, task_count
+from loantide.llm.sifting import sifted_join
 
 # (base, prime) of each polynomial. With primes below 2^31, a product of two residues fits a bigint.
 POLYNOMIALS = ((1_103_515_245, 2_147_483_647), (1_664_525_017, 2_147_483_629))
@@ -168,7 +169,7 @@ def _differing(docs: DataFrame, contenders: Staged, chunk_bytes: int) -> DataFra
     Chunks meet one pair at a time in a streaming join, so no two whole texts are ever held. A
     leader's chunks are repeated once per salt, which spreads a large group over that many tasks.
     """
-    texts = keyed_texts(docs).join(contenders.lookup, "key")
+    texts = sifted_join(keyed_texts(docs), contenders, "key")
     chunks = stage(_chunks(texts.select("key", "leader", "salts", "text"), chunk_bytes)).rows
     leading = (
         chunks.where("key = leader")

@@ -28,13 +28,18 @@ class Staged:
     size: int
     measures: dict
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.size <= BROADCAST_BYTES
+
     @property
     def lookup(self) -> DataFrame:
         """The rows as one side of a join: broadcast if they measured small, else shuffled.
 
         A shuffle join against a plain table is one whose hot keys adaptive execution splits.
         """
-        return F.broadcast(self.rows) if self.size <= BROADCAST_BYTES else self.rows.hint("merge")
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
 
 def stage(rows: DataFrame, /, **measures: str) -> Staged:

@@ -44,6 +44,7 @@ from loantide.llm.prefix_filters import (
     verified_links,
     word_slots,
 )
+from loantide.llm.sifting import sifted_join
 from loantide.llm.words import Words
 
 # What a node weighs in a block beside its shingles, which bounds the number of nodes there.
@@ -141,7 +142,7 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     crowds = stage(_without_chance_meetings(_crowds(postings)))
     wanted = nodes.join(crowds.lookup, "node", "left_semi")
     wanted = stage(wanted.selectExpr("key", "node", f"{weight} AS weight"))
-    bodies = stage(texts.join(wanted.lookup, "key").select("node", "text").distinct()).rows
+    bodies = stage(sifted_join(texts, wanted, "key").select("node", "text").distinct()).rows
 
     def compare(seats: DataFrame) -> Staged:
         tiles = bodies.join(stage(seats).lookup, "node")

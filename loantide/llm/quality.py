@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loantide.llm.corpus import label_lookup, texts
+from loantide.llm.corpus import agreed_labels, texts
 from loantide.llm.execution import lists, map_slabs, numbers, stage, sum_slabs, text_score
 from loantide.llm.hinge import fit_hinge
+from loantide.llm.sifting import sifted_join
 from loantide.llm.words import Words, bounds_of, mix, ranges, run_sets, run_sums
 
 MAX_EXAMPLES = 20_000
@@ -70,7 +71,7 @@ def fit_quality(
     def featurize(batch: pa.RecordBatch, some: list[bytes]) -> list:
         return [batch["draw"], batch["label"], lists(*ngram_sets(some))]
 
-    labelled = texts(docs).join(label_lookup(labels), "doc_id")
+    labelled = sifted_join(texts(docs), agreed_labels(labels), "doc_id")
     labelled = labelled.selectExpr("xxhash64(text) AS draw", "label", "text")
     is_drawn = F.expr(f"pmod(draw, {max(labelled.count(), 1)}) < {max_examples}")
     is_spared = is_drawn & F.expr(f"pmod(hash(draw), {_CALIBRATION_FOLDS}) = 0")

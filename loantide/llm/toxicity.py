@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loantide.functions.sql import named
-from loantide.llm.corpus import DOC_ID, TEXT, label_lookup, texts
+from loantide.llm.corpus import DOC_ID, TEXT, agreed_labels, texts
 from loantide.llm.execution import lists, map_slabs, numbers, stage, sum_slabs, text_score
 from loantide.llm.label_model import LabelModel
+from loantide.llm.sifting import sifted_join
 from loantide.llm.voters import STANDARD_VOTERS, Jury, Lexicon, TermList, Voter, is_stem, term_sets
 from loantide.llm.words import Words, mix, run_sums
 from loantide.runtime import small_frame
@@ -110,19 +111,19 @@ def fit_toxicity(
     """
     if labels is None:
         labels = small_frame(docs.sparkSession, [], "doc_id bigint, label int")
-    known = label_lookup(labels)
-    labelled = texts(docs).join(known, "doc_id", "left").select("label", "text")
-    examples = labelled.where("label IS NOT NULL")
+    known = agreed_labels(labels)
+    examples = sifted_join(texts(docs), known, "doc_id")
     voters = (*voters, *_mined(_sample(examples, examples.count(), max_examples), max_terms))
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"needs 1 to {MAX_VOTERS} voters, those mined from labels included")
 
     jury = Jury(voters)
-    label_model, total = _fit_label_model(texts(docs), known, jury)
+    label_model, total = _fit_label_model(texts(docs), known.lookup, jury)
 
     def posterior(some: list[bytes]) -> np.ndarray:
         return label_model.posterior(jury.spelled_out(jury.votes(some)))
 
+    labelled = texts(docs).join(known.lookup, "doc_id", "left")
     sample = _sample(labelled, total, max_examples, posterior)
     terms = np.union1d(_telling_terms(sample, _POSSIBLE, max_terms)[0], jury.terms)
     return ToxicityModel(terms, *_fit_classifier(sample, terms), voters, label_model)
