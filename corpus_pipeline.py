@@ -9,12 +9,13 @@ A table without rows gives a result without rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loantide.filesystem import qualify
 from loantide.llm import queries
 from loantide.llm.corpus import read_table
 from loantide.llm.decontamination import drop_contaminated
 from loantide.llm.exact_dedup import drop_copies
 from loantide.llm.jaccard_join import Similarity, drop_near_copies
-from loantide.runtime import materialize_columnar
+from loantide.sources.saved_table import output_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_columnar(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read again.
+
+    With `output`, the results stay there as saved tables named after their stages. Another run on
+    the same data folder then goes on after the last finished stage, so give a new `output` once
+    the tables of that folder have changed.
+    """
+    docs, source = read_table(spark, sf_dir, "documents"), qualify(spark, sf_dir)
+    for name, stage in STAGES:
+        saved = output_table(spark, output, name)
+        if not saved.has_run(source):
+            saved.replace(stage(spark, docs, sf_dir), run=source)
+        docs = saved.read()
     return docs
