@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from loantide.sources.saved_table import SavedTable
 from tests.llm.support import CLASHING, documents, edited, odd_rows, prose, token_ids
-from tests.support import in_order, rows_of
+from tests.support import failing, in_order, rows_of
 
 QUESTION = prose(77, 25, vocabulary=10**6)
 PASSAGE = prose(78, 60)
@@ -68,3 +69,25 @@ def test_the_pipeline_packs_exactly_the_documents_that_pass_every_filter(spark,
         expected[doc_id] = expected.get(doc_id, 0) + len(token_ids(text))
     packed = corpus_pipeline.run(spark, corpus_dir)
     assert dict(rows_of(packed.groupBy("doc_id").sum("length"))) == expected
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, monkeypatch, tmp_path):
+    def run(data, *steps):
+        stages = [(f"step{n}", lambda _, docs, __, do=do: do(docs)) for n, do in enumerate(steps)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return rows_of(corpus_pipeline.run(spark, str(tmp_path / data), str(tmp_path / "output")))
+
+    def odd(docs):
+        return docs.where("doc_id % 2 = 1")
+
+    def large(docs):
+        return docs.where("doc_id > 2")
+
+    for data, ids in {"first": [1, 2, 3], "second": [5, 6]}.items():
+        (tmp_path / data).mkdir()
+        pq.write_table(pa.table({"doc_id": ids}), tmp_path / data / "documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        run("first", odd, failing)
+    assert rows_of(SavedTable(spark, str(tmp_path / "output/step0")).read()) == [(1,), (3,)]
+    assert run("first", failing, large) == [(3,)]
+    assert run("second", odd, large) == [(5,)]
