@@ -5,7 +5,8 @@
    node that has a token is its anchor, and all nodes that meet one anchor form a crowd. Prefixes
    are a little longer than needed, so a node can leave the crowds that it only meets by chance.
 3. A task takes a crowd, intersects the prefix filters of the other orders and verifies what is
-   left (see `prefix_filters`). Candidate pairs never become rows.
+   left (see `prefix_filters`). Candidate pairs never become rows. A text isn't even sent there if
+   its sketch rules out a link with every other member (see `parity`).
 4. A crowd too large for a task is cut into blocks, each with a copy of the anchor. That links most
    near copies in linear time. Its nodes then meet again, under an order with the anchor's shingles
    last, which parts those that only share a passage. Blocks of those that still meet are compared
@@ -36,6 +37,7 @@ from loantide.llm.execution import (
     sum_slabs,
     task_count,
 )
+from loantide.llm.parity import may_link, parity_sketches
 from loantide.llm.prefix_filters import (
     WORD_SLOTS,
     ShingleSets,
@@ -135,21 +137,22 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     )
     signed = derive(signed.join(copied.lookup, "digest", "left"), node="coalesce(node, row)")
     members = signed.groupBy("key", "size", "node").agg(F.count("*").alias("repeats"))
-    nodes = signed.where("node = row AND size > 0")
     weight = f"least(size + {_NODE_WEIGHT}, {similarity.block_shingles // 4})"
+    nodes = derive(signed.where("node = row AND size > 0"), weight=weight)
 
     postings = nodes.selectExpr("node", "node AS label", "spare", "explode(prefix) AS token")
     crowds = stage(_without_chance_meetings(_crowds(postings)))
-    wanted = nodes.join(crowds.lookup, "node", "left_semi")
-    wanted = stage(wanted.selectExpr("key", "node", f"{weight} AS weight"))
+    met = nodes.join(crowds.lookup, "node").select("anchor", "node", "weight", "size", "sketch")
+    seats = stage(_around_anchors(stage(met).rows, similarity))
+    wanted = stage(nodes.join(seats.lookup, "node", "left_semi").select("key", "node", "weight"))
     bodies = stage(sifted_join(texts, wanted, "key").select("node", "text").distinct()).rows
 
-    def compare(seats: DataFrame) -> Staged:
-        tiles = bodies.join(stage(seats).lookup, "node")
+    def compare(seats: Staged) -> Staged:
+        tiles = bodies.join(seats.lookup, "node")
         found = _compare(tiles, shingler, similarity.percent, every_link)
         return stage(found, unfinished="count(prefix)")
 
-    first = compare(_around_anchors(crowds.rows.join(wanted.lookup, "node"), similarity))
+    first = compare(seats)
     links = first.rows.where("other IS NOT NULL").select("node", "other")
     if not first.measures["unfinished"]:
         return members, links
@@ -162,7 +165,7 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     postings = again.selectExpr("node", "label", "anchor", "explode(prefix) AS token")
     crowds = stage(_crowds(postings.selectExpr("node", "label", "xxhash64(anchor, token) token")))
     if crowds.count:
-        second = compare(_across_blocks(crowds.rows.join(wanted.lookup, "node"), similarity))
+        second = compare(stage(_across_blocks(crowds.rows.join(wanted.lookup, "node"), similarity)))
         links = links.union(second.rows.select("node", "other"))
     return members, links
 
@@ -183,15 +186,19 @@ def _shingler(texts: DataFrame, width: int) -> Shingler:
 
 
 def _signatures(texts: DataFrame, shingler: Shingler, percent: int) -> DataFrame:
-    """Per row, its own number and its set's `size`, `digest`, `prefix` and `spare` tokens."""
+    """Per row, its number and its set's `size`, `digest`, `prefix`, `spare` and `sketch`."""
 
     def sign(batch: pa.RecordBatch, some: list[bytes]) -> list:
         sets = shingler(some)
         digests = [xxhash.xxh3_128_digest(sets[number]) for number in range(len(some))]
         prefixes = _token_lists(sets.prefixes(percent, generous=True))
-        return [batch["key"], sets.sizes, digests, prefixes, spare_tokens(sets.sizes, percent)]
+        spare, sketches = spare_tokens(sets.sizes, percent), parity_sketches(sets, percent)
+        return [batch["key"], sets.sizes, digests, prefixes, spare, sketches]
 
-    schema = f"key {KEY_TYPE}, size bigint, digest binary, prefix array<bigint>, spare bigint"
+    schema = (
+        f"key {KEY_TYPE}, size bigint, digest binary, "
+        "prefix array<bigint>, spare bigint, sketch binary"
+    )
     return derive(
         map_slabs(texts, sign, schema),
         row="monotonically_increasing_id()",
@@ -227,15 +234,35 @@ def _without_chance_meetings(crowds: DataFrame) -> DataFrame:
 
 
 def _around_anchors(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat each node in one block of its crowd, and the anchor in all of them."""
+    """Seat each node in one block of its crowd, and the anchor in all of them.
+
+    A crowd that needs only one block is screened first.
+    """
     blocks = F.expr(f"ceil(sum(weight) / {similarity.block_shingles}) AS blocks")
+    large = stage(crowds.groupBy("anchor").agg(blocks).where("blocks > 1"))
     chosen = "if(node = anchor, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
+    cut = crowds.join(large.lookup, "anchor")
+    whole = _screened(crowds.join(large.lookup, "anchor", "left_anti"), similarity.percent)
+    seats = cut.selectExpr("anchor", "node", f"explode({chosen}) AS block", "true AS cut").union(
+        whole.selectExpr("anchor", "node", "0L AS block", "false AS cut")
+    )
+    return derive(seats, low="block", high="block", label="node")
+
+
+def _screened(crowds: DataFrame, percent: int) -> DataFrame:
+    """The `anchor` and `node` of those members of small crowds whose sketches allow a link."""
+
+    @F.arrow_udf("array<boolean>")
+    def hopeful(sizes: pa.Array, sketches: pa.Array) -> pa.Array:
+        each_crowd = zip(sizes, sketches, strict=True)
+        answers = [may_link(own.as_py(), bits.as_py(), percent) for own, bits in each_crowd]
+        return pa.array(answers, pa.list_(pa.bool_()))
+
     return (
-        crowds.join(stage(crowds.groupBy("anchor").agg(blocks)).lookup, "anchor")
-        .withColumn("block", F.expr(f"explode({chosen})"))
-        .selectExpr(
-            "anchor", "block AS low", "block AS high", "block", "node", "label", "blocks > 1 AS cut"
-        )
+        crowds.groupBy("anchor")
+        .agg(F.expr("sort_array(collect_list(struct(size, node, sketch))) AS members"))
+        .withColumn("hopeful", hopeful("members.size", "members.sketch"))
+        .selectExpr("anchor", "explode(filter(members.node, (node, at) -> hopeful[at])) AS node")
     )
 
 
