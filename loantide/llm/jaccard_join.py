@@ -7,16 +7,19 @@
 3. A task takes a crowd, intersects the prefix filters of the other orders and verifies what is
    left (see `prefix_filters`). Candidate pairs never become rows. A text isn't even sent there if
    its sketch rules out a link with every other member (see `parity`).
-4. A crowd too large for a task is cut into blocks, each with a copy of the anchor. That links most
-   near copies in linear time. Its nodes then meet again, under an order with the anchor's shingles
+4. A crowd too large for a task is cut into blocks, each with its smallest node. That links most
+   near copies in linear time. The others then meet again, under an order with that node's shingles
    last, which parts those that only share a passage. Blocks of those that still meet are compared
    with each other, except for nodes that are already known to be connected.
 
 Nothing is capped or sampled. Work is quadratic only for many texts that are almost similar enough.
+Even then their copies don't pile up on disk: they travel in waves of a fixed share of the corpus,
+and Spark drops the shuffle files of each step once its result is written.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +51,21 @@ from loantide.llm.prefix_filters import (
 )
 from loantide.llm.sifting import sifted_join
 from loantide.llm.words import Words
+from loantide.runtime import session_settings
 
 # What a node weighs in a block beside its shingles, which bounds the number of nodes there.
 _NODE_WEIGHT = 256
+# A crowd is screened if it has at most this many bytes for each shingle that a block may have. A
+# member counts with `_MEMBER_BYTES` beside its sketch, which bounds the number of pairs.
+_SCREENED_BYTES = 16
+_MEMBER_BYTES = 1024
+# A wave carries this share of the corpus's bytes, unless that is too little to be worth a job.
+_WAVE_SHARE = 0.25
+_SMALLEST_WAVE_BYTES = 128 << 20
+_ROW_BYTES = 64
+
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TILE = ["anchor", "low", "high"]
 
 Shingler = Callable[[list[bytes]], ShingleSets]
 
@@ -80,7 +95,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     it can reach), `kept` (whether it is that one) and `repeats`. A null text is empty. Rows with
     the same id and text are one document, which occurs `repeats` times.
     """
-    members, links = _join(docs, similarity, every_link=False)
+    with session_settings(docs.sparkSession, _DROP_SHUFFLE_FILES):
+        members, links = _join(docs, similarity, every_link=False)
     members = members.join(stage(connected_components(links)).lookup, "node", "left")
     members = stage(derive(members, component="coalesce(component, node)")).rows
     leaders = (
@@ -109,7 +125,8 @@ def similar_pairs(
     smallest id, and the linked classes as `(class_id, other_id)`, each pair once. A large group of
     near copies has very many pairs, so prefer `similar_groups` where components are enough.
     """
-    members, links = _join(docs, similarity, every_link=True)
+    with session_settings(docs.sparkSession, _DROP_SHUFFLE_FILES):
+        members, links = _join(docs, similarity, every_link=True)
     names = stage(members.groupBy("node").agg(F.expr("min(key).doc_id AS class_id")))
     pairs = (
         links.distinct()
@@ -129,9 +146,11 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[DataFrame, DataFrame]:
     """Each document's `key`, `size`, `repeats` and `node`, and links as `(node, other)`."""
-    texts = keyed_texts(docs)
+    texts, percent = keyed_texts(docs), similarity.percent
     shingler = _shingler(texts, similarity.words)
-    signed = stage(_signatures(texts, shingler, similarity.percent)).rows
+    corpus = stage(_signatures(texts, shingler, percent), bytes="sum(bytes)")
+    wave_bytes = max(int((corpus.measures["bytes"] or 0) * _WAVE_SHARE), _SMALLEST_WAVE_BYTES)
+    signed = corpus.rows
     copied = stage(
         signed.groupBy("digest").agg(*named(node="min(row)", copies="count(*)")).where("copies > 1")
     )
@@ -142,22 +161,26 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
 
     postings = nodes.selectExpr("node", "node AS label", "spare", "explode(prefix) AS token")
     crowds = stage(_without_chance_meetings(_crowds(postings)))
-    met = nodes.join(crowds.lookup, "node").select("anchor", "node", "weight", "size", "sketch")
-    seats = stage(_around_anchors(stage(met).rows, similarity))
-    wanted = stage(nodes.join(seats.lookup, "node", "left_semi").select("key", "node", "weight"))
-    bodies = stage(sifted_join(texts, wanted, "key").select("node", "text").distinct()).rows
-
-    def compare(seats: Staged) -> Staged:
-        tiles = bodies.join(seats.lookup, "node")
-        found = _compare(tiles, shingler, similarity.percent, every_link)
-        return stage(found, unfinished="count(prefix)")
-
-    first = compare(seats)
-    links = first.rows.where("other IS NOT NULL").select("node", "other")
-    if not first.measures["unfinished"]:
+    seats = stage(_in_blocks(_screened(crowds, nodes, similarity, wave_bytes), similarity))
+    wanted = stage(nodes.join(seats.lookup, "node", "left_semi").select("key", "node", "bytes"))
+
+    def fetch(some: DataFrame) -> DataFrame:
+        return sifted_join(texts, stage(some), "key").distinct().drop("key")
+
+    bodies = _in_waves(wanted.rows, ["node"], wave_bytes, fetch)
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        return _compare(tiles, shingler, percent, every_link)
+
+    def compare_seated(some: DataFrame) -> DataFrame:
+        return compare(sifted_join(bodies, stage(some.drop("key", "bytes")), "node"))
+
+    first = _in_waves(seats.rows.join(wanted.lookup, "node"), _TILE, wave_bytes, compare_seated)
+    links = first.where("other IS NOT NULL").select("node", "other")
+    again = derive(first.where("anchor IS NOT NULL"), label="node")
+    if again.isEmpty():
         return members, links
 
-    again = derive(first.rows.where("prefix IS NOT NULL"), label="node")
     if not every_link:
         known = stage(connected_components(links))
         again = derive(again.join(known.lookup, "node", "left"), label="coalesce(component, node)")
@@ -165,11 +188,23 @@ def _join(docs: DataFrame, similarity: Similarity, every_link: bool) -> tuple[Da
     postings = again.selectExpr("node", "label", "anchor", "explode(prefix) AS token")
     crowds = stage(_crowds(postings.selectExpr("node", "label", "xxhash64(anchor, token) token")))
     if crowds.count:
-        second = compare(stage(_across_blocks(crowds.rows.join(wanted.lookup, "node"), similarity)))
-        links = links.union(second.rows.select("node", "other"))
+        hopeful = _screened(crowds, nodes, similarity, wave_bytes)
+        seated = sifted_join(bodies, stage(_across_blocks(hopeful, similarity)), "node")
+        second = _in_waves(_with_partners(seated), _TILE, wave_bytes, compare)
+        links = links.union(second.select("node", "other"))
     return members, links
 
 
+def _in_waves(
+    rows: DataFrame, keys: list[str], wave_bytes: int, work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The written results of `work` on whole groups of rows, of about so many `bytes` at a time."""
+    (total,) = rows.selectExpr(f"coalesce(sum(bytes + {_ROW_BYTES}), 1)").first()
+    count = -(-total // wave_bytes)
+    waves = (rows.where(F.pmod(F.xxhash64(*keys), count) == wave) for wave in range(count))
+    return reduce(lambda done, wave: done.union(wave), (stage(work(it)).rows for it in waves))
+
+
 def _shingler(texts: DataFrame, width: int) -> Shingler:
     """Lets tasks make sets in an order that follows the word counts of the whole corpus."""
 
@@ -186,17 +221,17 @@ def _shingler(texts: DataFrame, width: int) -> Shingler:
 
 
 def _signatures(texts: DataFrame, shingler: Shingler, percent: int) -> DataFrame:
-    """Per row, its number and its set's `size`, `digest`, `prefix`, `spare` and `sketch`."""
+    """Per row, its number, `bytes` and set's `size`, `digest`, `prefix`, `spare` and `sketch`."""
 
     def sign(batch: pa.RecordBatch, some: list[bytes]) -> list:
         sets = shingler(some)
         digests = [xxhash.xxh3_128_digest(sets[number]) for number in range(len(some))]
         prefixes = _token_lists(sets.prefixes(percent, generous=True))
         spare, sketches = spare_tokens(sets.sizes, percent), parity_sketches(sets, percent)
-        return [batch["key"], sets.sizes, digests, prefixes, spare, sketches]
+        return [batch["key"], list(map(len, some)), sets.sizes, digests, prefixes, spare, sketches]
 
     schema = (
-        f"key {KEY_TYPE}, size bigint, digest binary, "
+        f"key {KEY_TYPE}, bytes bigint, size bigint, digest binary, "
         "prefix array<bigint>, spare bigint, sketch binary"
     )
     return derive(
@@ -233,24 +268,39 @@ def _without_chance_meetings(crowds: DataFrame) -> DataFrame:
     return _crowds(stage(staying.selectExpr("node", "label", "anchor AS token")).rows)
 
 
-def _around_anchors(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat each node in one block of its crowd, and the anchor in all of them.
-
-    A crowd that needs only one block is screened first.
-    """
-    blocks = F.expr(f"ceil(sum(weight) / {similarity.block_shingles}) AS blocks")
-    large = stage(crowds.groupBy("anchor").agg(blocks).where("blocks > 1"))
-    chosen = "if(node = anchor, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    cut = crowds.join(large.lookup, "anchor")
-    whole = _screened(crowds.join(large.lookup, "anchor", "left_anti"), similarity.percent)
-    seats = cut.selectExpr("anchor", "node", f"explode({chosen}) AS block", "true AS cut").union(
-        whole.selectExpr("anchor", "node", "0L AS block", "false AS cut")
+def _in_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seat each node in one block of its crowd, and the smallest node in all of them."""
+    layout = named(blocks=f"ceil(sum(weight) / {similarity.block_shingles})", smallest="min(node)")
+    large = stage(crowds.groupBy("anchor").agg(*layout).where("blocks > 1"))
+    own = "pmod(xxhash64(node), coalesce(blocks, 1))"
+    chosen = f"if(node = smallest, sequence(0, blocks - 1), array({own}))"
+    seats = crowds.join(large.lookup, "anchor", "left").selectExpr(
+        "anchor", "node", f"explode({chosen}) AS block", "blocks IS NOT NULL AS cut"
     )
     return derive(seats, low="block", high="block", label="node")
 
 
-def _screened(crowds: DataFrame, percent: int) -> DataFrame:
-    """The `anchor` and `node` of those members of small crowds whose sketches allow a link."""
+def _screened(
+    crowds: Staged, nodes: DataFrame, similarity: Similarity, wave_bytes: int
+) -> DataFrame:
+    """The members of crowds with their `weight`, but for those whose sketches rule out a link.
+
+    A crowd whose very sketches are too many for one task keeps all its members.
+    """
+    sketched = nodes.selectExpr("node", "weight", "size", "sketch", "length(sketch) AS bytes")
+    met = sketched.join(crowds.lookup, "node")
+    load = met.groupBy("anchor").agg(*named(load=f"sum(bytes + {_MEMBER_BYTES})"))
+    huge = stage(load.where(f"load > {_SCREENED_BYTES * similarity.block_shingles}"))
+    others = met.join(huge.lookup, "anchor", "left_anti")
+    hopeful = _in_waves(others, ["anchor"], wave_bytes, lambda it: _hopeful(it, similarity.percent))
+    if not huge.count:
+        return hopeful
+    unscreened = met.join(huge.lookup, "anchor", "left_semi").select(hopeful.columns)
+    return hopeful.union(stage(unscreened).rows)
+
+
+def _hopeful(crowds: DataFrame, percent: int) -> DataFrame:
+    """Those members of bounded crowds whose sketches allow a link."""
 
     @F.arrow_udf("array<boolean>")
     def hopeful(sizes: pa.Array, sketches: pa.Array) -> pa.Array:
@@ -258,16 +308,18 @@ def _screened(crowds: DataFrame, percent: int) -> DataFrame:
         answers = [may_link(own.as_py(), bits.as_py(), percent) for own, bits in each_crowd]
         return pa.array(answers, pa.list_(pa.bool_()))
 
+    members = "sort_array(collect_list(struct(size, node, label, weight, sketch)))"
     return (
         crowds.groupBy("anchor")
-        .agg(F.expr("sort_array(collect_list(struct(size, node, sketch))) AS members"))
+        .agg(*named(members=members))
         .withColumn("hopeful", hopeful("members.size", "members.sketch"))
-        .selectExpr("anchor", "explode(filter(members.node, (node, at) -> hopeful[at])) AS node")
+        .selectExpr("anchor", "inline(filter(members, (member, at) -> hopeful[at]))")
+        .select("anchor", "node", "label", "weight")
     )
 
 
 def _across_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat the nodes of each crowd so that any two of different labels share a tile.
+    """Give each node a `block`, which meets every other label in the first `partners` blocks.
 
     The crowd's heaviest label gets blocks of its own, which never meet each other.
     """
@@ -284,31 +336,33 @@ def _across_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
             )
         )
     )
-    seats = derive(
-        crowds.join(stage(layouts).lookup, "anchor"),
-        block="if(label = heaviest, mixed + pmod(hash(node), own), pmod(hash(node), mixed))",
-        partner="explode(sequence(0, if(label = heaviest, mixed, mixed + own) - 1))",
-    )
-    return seats.select(
+    block = "if(label = heaviest, mixed + pmod(hash(node), own), pmod(hash(node), mixed))"
+    return crowds.join(stage(layouts.where("mixed > 0")).lookup, "anchor").select(
         "anchor",
-        *named(low="least(block, partner)", high="greatest(block, partner)", cut="false"),
-        "block",
         "node",
         "label",
+        *named(block=block, partners="if(label = heaviest, mixed, mixed + own)"),
     )
 
 
+def _with_partners(seated: DataFrame) -> DataFrame:
+    """Copy each node to the tiles in which its block meets its `partners`."""
+    copies = derive(seated, partner="explode(sequence(0, partners - 1))")
+    tiles = derive(copies, low="least(block, partner)", high="greatest(block, partner)")
+    return derive(tiles.drop("partner", "partners"), cut="false")
+
+
 def _compare(tiles: DataFrame, shingler: Shingler, percent: int, every_link: bool) -> DataFrame:
     """Join the nodes of each tile, which is one block of a crowd or two.
 
     Rows with `other` are links, from the smaller node. Rows with `prefix` are the nodes of a crowd
-    that was cut, with their prefix under the order that has the anchor's shingles last.
+    that was cut, with their prefix under the order that has its smallest node's shingles last.
     """
     schema = "node bigint, other bigint, anchor bigint, prefix array<bigint>"
     output = arrow_schema(schema)
 
     def join(tile: pa.Table) -> pa.Table:
-        anchor, low, high, cut = (tile[name][0].as_py() for name in (*place, "cut"))
+        low, high, cut = (tile[name][0].as_py() for name in ("low", "high", "cut"))
         nodes, labels, blocks = (numbers(tile[name]) for name in ("node", "label", "block"))
         sets = shingler(tile["text"].cast(pa.large_binary()).to_pylist())
         wanted = (nodes[:, None] < nodes) & (labels[:, None] != labels)
@@ -320,10 +374,10 @@ def _compare(tiles: DataFrame, shingler: Shingler, percent: int, every_link: boo
         found = pa.table([*ends, [None] * len(links), [None] * len(links)], schema=output)
         if not cut:
             return found
-        prefixes = sets.with_last(np.argmax(nodes == anchor)).prefixes(percent)
+        prefixes = sets.with_last(nodes.argmin()).prefixes(percent)
         columns = [nodes, [None] * len(nodes), tile["anchor"], _token_lists(prefixes)]
-        return pa.concat_tables([found, pa.table(columns, schema=output).filter(nodes != anchor)])
+        unfinished = pa.table(columns, schema=output).filter(nodes != nodes.min())
+        return pa.concat_tables([found, unfinished])
 
-    place = ["anchor", "low", "high"]
-    dealt = tiles.repartition(task_count(tiles.sparkSession), *place)
-    return dealt.groupBy(place).applyInArrow(join, schema)
+    dealt = tiles.repartition(task_count(tiles.sparkSession), *_TILE)
+    return dealt.groupBy(_TILE).applyInArrow(join, schema)

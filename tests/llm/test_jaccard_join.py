@@ -165,6 +165,32 @@ def test_near_copies_and_a_shared_passage_take_linear_work_in_bounded_tiles(spar
     assert max(tile_sizes) < 150 and sum(tile_sizes) < 8 * len(texts)
 
 
+def test_a_crowd_of_several_blocks_is_screened_before_texts_are_fetched(spark, tile_sizes):
+    passage = prose(30, 300, vocabulary=10**9)
+    texts = [f"{passage} {prose(seed, 900, vocabulary=60)}" for seed in range(60)]
+    docs = documents(spark, enumerate([*texts, edited(texts[7], 0, 1)]))
+    groups = similar_groups(docs, Similarity(3, 90, 20_000))
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(60, 7)]
+    assert set(tile_sizes) == {2} and sum(tile_sizes) < 20
+
+
+def test_almost_similar_texts_travel_in_bounded_waves(spark, monkeypatch):
+    carried, compare = [], jaccard_join._compare
+
+    def weighing(tiles, *others):
+        carried.append(tiles.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0])
+        return compare(tiles, *others)
+
+    rows = [(seed, edited(prose(31, 400), seed, 2 + seed % 6)) for seed in range(200)]
+    corpus_bytes, similarity = sum(len(text) for _, text in rows), Similarity(3, 90, 10_000)
+    monkeypatch.setattr(jaccard_join, "_compare", weighing)
+    monkeypatch.setattr(jaccard_join, "_SMALLEST_WAVE_BYTES", 3 * corpus_bytes, raising=False)
+    groups = similar_groups(documents(spark, rows), similarity)
+    found = rows_of(groups, "doc_id", "n_shingles", "component_id")
+    assert found == grouped_plainly(rows, similarity)
+    assert max(carried) < 6 * corpus_bytes < sum(carried)
+
+
 def test_the_stored_documents_match_sql(spark, data_dir):
     expected = duckdb_result(queries_sql.NEAR_COPY_COMPONENTS, data_dir)
     assert_same_table(queries.near_copy_components(spark, data_dir), expected)
