refresh_area_panel: keep an area's rows together while refreshing

Symptom: Refreshing the panel from 3 MB of series and revisions wrote and read 118.5 MB of shuffle.
Evidence: Steps keyed by date scattered each area's rows and could share no shuffle: 26.2 MB to revise and rebuild, 36.7 MB to compare with the saved panel, and 36.7 MB for the anti join and rewrite.
Fix: Shuffle by series, area or table part and match dates within the task. The new SavedTable.upsert applies changes in the shuffle that already gathers each part for writing, and slices large parts over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 470 -> 445 s, shuffle 1.31 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 1424 -> 1101 s, shuffle 8.35 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.05 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 504 -> 391 s, shuffle 1.31 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -117,13 +117,20 @@ def latest_fetches(revisions: DataFrame) -> DataFrame:
 
 
 def apply_revisions(series: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The observations as they stand after `revisions`, without saving anything."""
-    versions = series.unionByName(revisions, allowMissingColumns=True)
-    # A staged observation has no fetch time, and counts as older than any revision.
-    staged_first = "coalesce(fetched_at, TIMESTAMP_NTZ '0000-01-01 00:00:00')"
-    return versions.groupBy(*_OBSERVATION).agg(
-        *named(obs_value=f"max_by(obs_value, {staged_first})")
+    """The observations as they stand after `revisions`, without saving anything.
+
+    They meet series by series, so `series` isn't shuffled again after a join on `series_id`.
+    """
+    # Fetches are reduced first, so that the calendar bounds a series however often it was fetched.
+    undated_first = "coalesce(fetched_at, TIMESTAMP_NTZ '0000-01-01 00:00:00')"
+    latest = revisions.groupBy(*_OBSERVATION).agg(
+        *named(obs_value=f"max_by(obs_value, {undated_first})", is_revision="true")
     )
+    staged = series.selectExpr(*_OBSERVATION, "obs_value", "false AS is_revision")
+    by_series = "OVER (PARTITION BY series_id ORDER BY obs_date, is_revision)"
+    superseded = f"lead(true, 1, false) {by_series} AND lead(obs_date) {by_series} <=> obs_date"
+    versions = derive(staged.unionByName(latest.repartition("series_id")), superseded=superseded)
+    return versions.where("NOT superseded").select(*_OBSERVATION, "obs_value")
 
 
 def save_panel(table: SavedTable, panel: DataFrame, key: str) -> None:
@@ -148,21 +155,36 @@ def refresh_panel(
     revised = materialize(economy.select_series(revisions, regions, key).select(key).distinct())
     their_series = series.join(economy.series_ids(revised, key), "series_id", "left_semi")
     rebuilt = economy.macro_panel(apply_revisions(their_series, revisions), revised, key, period)
+    changes = _changed_months(table.read_parts_of(revised), rebuilt, key)
+    return _apply_changes(table, changes, [key, "month_start"])
+
+
+def _changed_months(saved: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
+    """The rebuilt panel rows that aren't saved as they are, with their `merge_action`.
 
-    row_key, values = [key, "month_start"], f"struct({', '.join(economy.PANEL_COLUMNS)})"
-    saved = table.read_parts_of(revised).selectExpr(*row_key, f"{values} AS saved")
-    differing = rebuilt.join(saved, row_key, "left").where(f"NOT (saved <=> {values})")
-    action = "if(saved IS NULL, 'inserted', 'updated') AS merge_action"
-    changes = differing.selectExpr(*row_key, action, *economy.PANEL_COLUMNS)
-    return _apply_changes(table, changes, row_key)
+    Each is compared with the row before it, which is its saved version if there is one. Unlike a
+    join on region and month, this shuffles a region's months together, so filled values compress.
+    """
+    columns = [key, "month_start", *economy.PANEL_COLUMNS]
+    versions = saved.selectExpr(*columns, "false AS is_rebuilt").union(
+        rebuilt.selectExpr(*columns, "true AS is_rebuilt")
+    )
+    by_region = f"OVER (PARTITION BY {key} ORDER BY month_start, is_rebuilt)"
+    compared = derive(
+        versions,
+        is_saved=f"lag(month_start) {by_region} <=> month_start",
+        is_same=" AND ".join(f"lag({c}) {by_region} <=> {c}" for c in economy.PANEL_COLUMNS),
+    )
+    action = "if(is_saved, 'updated', 'inserted') AS merge_action"
+    differing = compared.where("is_rebuilt AND NOT (is_saved AND is_same)")
+    return differing.selectExpr(key, "month_start", action, *economy.PANEL_COLUMNS)
 
 
 def _apply_changes(table: SavedTable, changes: DataFrame, key: list[str]) -> DataFrame:
     """Upsert rows by their key, rewriting only their parts, and return them."""
     changes, any_changed = materialize_counted(changes)
     if any_changed:
-        unchanged = table.read_parts_of(changes).join(changes, key, "left_anti")
-        table.replace_parts(unchanged.union(changes.select(unchanged.columns)))
+        table.upsert(changes, key)
     return changes
 
 

@@ -9,14 +9,15 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loantide import filesystem
-from loantide.functions.sql import derive, full_match
+from loantide.functions.sql import derive, full_match, identifier
 from loantide.runtime import scratch_folder, small_frame
 from loantide.sources.text_files import batched_listing
 
@@ -24,6 +25,8 @@ _PART_COLUMN = "table_part"
 _WHOLE = ""
 # Appended parts are folded this many at a time, and so are the folded ones in turn.
 _FOLD_AT = 8
+# An upsert writes at most so many rows to a file, and spreads a part of several files over tasks.
+_FILE_ROWS = 250_000
 
 
 class MissingTableError(LookupError):
@@ -109,6 +112,30 @@ class SavedTable:
         runs = old.runs + [run] if run else old.runs
         self._publish(_Version(old.number + 1, old.schema, old.part_by, kept | written, runs))
 
+    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Update the saved rows that have a change with their `key`, and insert the other changes.
+
+        The key must determine a row's part, and one with a null matches nothing. Only parts with a
+        change are rewritten, and the shuffle that gathers a part for writing also serves to match.
+        """
+        old = self._current()
+        part, columns = _part_name(old.part_by), StructType.fromJson(old.schema).names
+        arriving = dict(changes.selectExpr(f"{part} AS part").groupBy("part").count().collect())
+        if not arriving:
+            return
+        saved = self._read(old, arriving.keys() & old.folders.keys())
+        both = derive(saved, is_change="false").union(
+            derive(changes.select(columns), is_change="true")
+        )
+        key_hash = f"xxhash64({', '.join(map(identifier, key))})"
+        place = {_PART_COLUMN: part, "part_slice": f"pmod({key_hash}, {_slices(saved, arriving)})"}
+        merged = _merged(derive(both, **place).repartition(*place), [*place, *key])
+        folder = f"data-{uuid.uuid4().hex}"
+        writer = merged.select(*columns, _PART_COLUMN).write.option("maxRecordsPerFile", _FILE_ROWS)
+        writer.partitionBy(_PART_COLUMN).parquet(f"{self.path}/{folder}")
+        folders = old.folders | self._parts_in(folder)
+        self._publish(_Version(old.number + 1, old.schema, old.part_by, folders, old.runs))
+
     def append(self, rows: DataFrame, run: str | None = None) -> None:
         """Add `rows` as a part of their own. Repeating the latest named run replaces its rows.
 
@@ -146,9 +173,12 @@ class SavedTable:
         # Rebalancing gives a small part one file and spreads a large part over many tasks.
         parted = derive(rows, **{_PART_COLUMN: _part_name(part_by)}).hint("rebalance", _PART_COLUMN)
         parted.write.partitionBy(_PART_COLUMN).parquet(target)
+        return self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
         return {
             name.partition("=")[2]: f"{folder}/{name}"
-            for name in filesystem.list_names(self.spark, target)
+            for name in filesystem.list_names(self.spark, f"{self.path}/{folder}")
             if name.startswith(_PART_COLUMN)
         }
 
@@ -185,6 +215,30 @@ def output_table(spark: SparkSession, output: str | None, name: str) -> SavedTab
     return SavedTable(spark, f"{output}/{name}" if output else scratch_folder(spark, name))
 
 
+def _merged(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Apply the rows marked `is_change` to the others with their key, or else add them."""
+    keys = [identifier(name) for name in key]
+    values = [identifier(name) for name in rows.columns if name not in (*key, "is_change")]
+    has_key = " AND ".join(f"{column} IS NOT NULL" for column in keys)
+    same_key = f"OVER (PARTITION BY {', '.join(keys)})"
+    paired = derive(
+        rows,
+        is_matched=f"{has_key} AND max(is_change) {same_key} AND NOT min(is_change) {same_key}",
+        new_values=f"first(if(is_change, struct({', '.join(values)}), NULL), true) {same_key}",
+    )
+    return paired.where("NOT (is_change AND is_matched)").selectExpr(
+        *keys, *(f"if(is_matched, new_values.{column}, {column}) AS {column}" for column in values)
+    )
+
+
+def _slices(saved: DataFrame, arriving: dict[str, int]) -> str:
+    """SQL for how many tasks share a row's part: one per file that it has, or that arrives."""
+    files = Counter(path.split("/")[-2].partition("=")[2] for path in saved.inputFiles())
+    files.update({part: rows // _FILE_ROWS for part, rows in arriving.items()})
+    large = " ".join(f"WHEN '{part}' THEN {count}" for part, count in files.items() if count > 1)
+    return f"CASE {_PART_COLUMN} {large} ELSE 1 END" if large else "1"
+
+
 def _parts_of(rows: DataFrame, part_by: str) -> set[str]:
     return {name for (name,) in rows.selectExpr(_part_name(part_by)).distinct().collect()}
 

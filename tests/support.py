@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -133,6 +133,25 @@ def recorded_plans(module: ModuleType, function: str) -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of every DataFrame that is written."""
+    plans, original = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        original(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
+def shuffle_keys(plan: str) -> list[list[str]]:
+    """The columns by which each exchange of a formatted plan deals out its rows."""
+    keys = re.findall(r"^Arguments: hashpartitioning\((.*)", plan, re.MULTILINE)
+    return [re.findall(r"(\w+)#", own) for own in keys]
+
+
 def shuffled_columns(plan: str) -> set[str]:
     """The names of all columns that enter an exchange of a formatted plan."""
     inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)

@@ -7,9 +7,23 @@ import pytest
 from loantide.operators import economy
 from loantide.plans import refresh
 from loantide.queries import economy as economy_jobs
+from loantide.runtime import session_settings
+from loantide.scope import Period
 from loantide.sources.saved_table import SavedTable
 from loantide.sources.tables import read_table
-from tests.support import assert_same_table, places, rows_of, staged, stopped_before, write_files
+from tests.support import (
+    assert_same_table,
+    places,
+    recorded_plans,
+    rows_of,
+    shuffle_keys,
+    staged,
+    stopped_before,
+    write_files,
+    written_plans,
+)
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture
@@ -21,6 +35,23 @@ def files_of(table, part):
     return {path for path in table.read().inputFiles() if f"={part}/" in path}
 
 
+def month_of(number):
+    return number and date(2014, number, 1)
+
+
+def fetches_of(spark, *fetches):
+    rows = [
+        {"series_id": series, "obs_date": month_of(month), "obs_value": value}
+        | {"fetched_at": day and datetime(2017, 1, day)}
+        for series, month, value, day in fetches
+    ]
+    return staged(spark, "series_revisions", rows)
+
+
+def series_of(spark, *observations):
+    return fetches_of(spark, *((*row, None) for row in observations)).drop("fetched_at")
+
+
 def test_late_news_is_merged_once_and_other_months_keep_their_files(spark, states, table):
     def delivery(*records):
         rows = [
@@ -119,3 +150,41 @@ def test_a_small_delivery_rewrites_few_files_and_its_repeat_none(spark, large_di
     written = set(tmp_path.rglob("*"))
     refresh.merge_revisions(table, log, delivery)
     assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_panel_is_shuffled_by_region_to_compare_it_and_once_more_to_save_it(spark, odd_dir):
+    with (
+        session_settings(spark, NO_BROADCASTS),
+        recorded_plans(refresh, "materialize_counted") as computed,
+        written_plans() as written,
+    ):
+        economy_jobs.refresh_area_panel(spark, odd_dir)
+    assert ["area_code", "month_start"] not in shuffle_keys(computed[-1])
+    assert len(shuffle_keys(written[-1])) == 1
+
+
+def test_a_panel_refresh_with_null_keys_repeated_rows_and_withdrawn_values(spark, table):
+    period = Period(month_of(1), month_of(2))
+    areas = staged(spark, "study_areas", [{"area_code": code} for code in ("A", "A", "B", None)])
+    twice = [("AUR", 1, 1.0), ("AUR", 2, 2.0), ("BUR", 1, 5.0), (None, 1, 7.0)] * 2
+    series = series_of(spark, *twice[:4])
+    refresh.save_panel(table, economy.macro_panel(series, areas, "area_code", period), "area_code")
+
+    def changed_by(*fetches):
+        inputs = series_of(spark, *twice), fetches_of(spark, *fetches), areas
+        changes = refresh.refresh_panel(table, *inputs, "area_code", period)
+        return rows_of(changes, "area_code", "month_start", "merge_action", "unemp", "unemp_l2")
+
+    assert changed_by() == []
+    fetches = [("AUR", 1, 1.0, 5), ("AUR", 2, float("nan"), 5), ("AUR", 2, 9.0, None)]
+    fetches += [("AUR", 3, 3.0, 5), ("AUR", None, None, 5), (None, 1, 8.0, 5)]
+    assert changed_by(*fetches, *fetches, ("BUR", 3, None, 5)) == [
+        ("A", month_of(2), "updated", None, None),
+        ("A", month_of(3), "inserted", 3.0, 1.0),
+        ("B", month_of(3), "inserted", None, None),
+    ]
+    assert rows_of(table.read(), "area_code", "month_start", "unemp") == [
+        (area, month_of(number), value)
+        for area, values in [(None, [None] * 2), ("A", [1.0, None, 3.0]), ("B", [5.0, None, None])]
+        for number, value in enumerate(values, 1)
+    ]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from loantide.runtime import small_frame
+from loantide.runtime import session_settings, small_frame
 from loantide.sources import saved_table
 from loantide.sources.saved_table import MissingTableError, SavedTable
 from tests.support import failing, rows_of
@@ -64,6 +64,30 @@ def test_parts_are_exchanged_one_by_one(spark, table):
     assert table.has_run("update")
 
 
+def test_an_upsert_updates_every_copy_of_a_key_and_matches_no_null(spark, table):
+    saved = [(None, 0), ("a", 1), ("a", 2), ("b", 3), ("kept", 4), ("kept", 4)]
+    table.replace(frame(spark, *saved), part_by="part", run="first")
+    files = set(table.read().inputFiles())
+    table.upsert(frame(spark), ["part"])
+    assert set(table.read().inputFiles()) == files and not table.superseded_folders()
+    table.upsert(frame(spark, (None, 5), ("a", 6), ("b", None), ("c", 7)), ["part"])
+    changed = [(None, 0), (None, 5), ("a", 6), ("a", 6), ("b", None), ("c", 7)]
+    assert rows_of(table.read()) == changed + saved[4:]
+    assert len(files & set(table.read().inputFiles())) == 1 and table.has_run("first")
+
+
+def test_an_upsert_spreads_a_large_part_over_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr(saved_table, "_FILE_ROWS", 100)
+    table.replace(spark.range(1).selectExpr("'a' AS part", "id", "0 AS x"), part_by="part")
+    for count in (1000, 10):
+        changes = spark.range(count).selectExpr("'a' AS part", "id", f"{count} AS x")
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+            table.upsert(changes, ["part", "id"])
+        tasks = {Path(path).name.split("-")[1] for path in table.read().inputFiles()}
+        assert len(tasks) > 3
+    assert rows_of(table.read(), "id", "x") == [(n, 10 if n < 10 else 1000) for n in range(1000)]
+
+
 def test_a_repeated_append_counts_once(spark, table):
     for run in ("first", "second", "second", None):
         table.append(frame(spark, (run, 1)), run)
