merge_series_revisions: compare only rows that were refetched before

Symptom: Merging 60,000 revisions into 635,019 observations, 3 MB in all, wrote and read 44.6 MB of shuffle.
Evidence: Every saved row was shuffled to find the changes (11.6 MB), although a row without earlier fetches always differs from a fetch, and then twice more to apply them (19.5 MB).
Fix: Filter the comparison to rows with earlier fetches, which reaches the Parquet scan, and let the upsert decide between inserted and updated where the saved row and its change meet anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 371 -> 362 s, shuffle 0.53 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 153 -> 84 MB; at 6 GB of input CPU 902 -> 748 s, shuffle 3.20 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.60 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 436 -> 537 MB; with hot keys, at 1 GB of input CPU 410 -> 341 s, shuffle 0.53 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 153 -> 84 MB.

@@ -103,7 +103,9 @@ def merge_revisions(table: SavedTable, fetch_log: SavedTable, revisions: DataFra
         if any_unseen:
             fetch_log.replace_parts(fetch_log.read_parts_of(unseen).union(unseen))
     latest = latest_fetches(fetch_log.read_parts_of(revisions))
-    _apply_changes(table, _refetched(table.read_parts_of(revisions), latest), _OBSERVATION)
+    changes = _refetched(table.read_parts_of(revisions), latest)
+    action = "if(merge_action IN ('kept', 'updated'), 'updated', 'inserted')"
+    _apply_changes(table, changes, _OBSERVATION, merge_action=action)
 
 
 def latest_fetches(revisions: DataFrame) -> DataFrame:
@@ -180,22 +182,28 @@ def _changed_months(saved: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame
     return differing.selectExpr(key, "month_start", action, *economy.PANEL_COLUMNS)
 
 
-def _apply_changes(table: SavedTable, changes: DataFrame, key: list[str]) -> DataFrame:
+def _apply_changes(
+    table: SavedTable, changes: DataFrame, key: list[str], /, **on_update: str
+) -> DataFrame:
     """Upsert rows by their key, rewriting only their parts, and return them."""
     changes, any_changed = materialize_counted(changes)
     if any_changed:
-        table.upsert(changes, key)
+        table.upsert(changes, key, **on_update)
     return changes
 
 
 def _refetched(saved: DataFrame, latest: DataFrame) -> DataFrame:
-    """The new rows of the observations whose saved row doesn't yet reflect all their fetches."""
-    old = saved.selectExpr(*_OBSERVATION, "struct(obs_value, fetches) AS saved", "merge_action")
+    """The observations whose saved row doesn't yet reflect all their fetches, as rows to insert.
+
+    A row that was never refetched can't reflect any, so it is left out before the join.
+    """
+    old = saved.where("fetches > 0").selectExpr(
+        *_OBSERVATION, "struct(obs_value, fetches) AS saved"
+    )
     differing = latest.join(old, _OBSERVATION, "left").where(
         "NOT (saved <=> struct(obs_value, fetches))"
     )
-    action = "if(merge_action IN ('kept', 'updated'), 'updated', 'inserted')"
-    return derive(differing, merge_action=action).drop("saved")
+    return derive(differing, merge_action="'inserted'").drop("saved")
 
 
 def _bucket(column: str, rows: int) -> str:

@@ -10,7 +10,7 @@ A table has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,11 +112,13 @@ class SavedTable:
         runs = old.runs + [run] if run else old.runs
         self._publish(_Version(old.number + 1, old.schema, old.part_by, kept | written, runs))
 
-    def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, key: Sequence[str], /, **on_update: str) -> None:
         """Update the saved rows that have a change with their `key`, and insert the other changes.
 
         The key must determine a row's part, and one with a null matches nothing. Only parts with a
         change are rewritten, and the shuffle that gathers a part for writing also serves to match.
+        An updated row takes the change's values, except in the columns that `on_update` gives as
+        `name="expression"` over the saved row.
         """
         old = self._current()
         part, columns = _part_name(old.part_by), StructType.fromJson(old.schema).names
@@ -129,7 +131,7 @@ class SavedTable:
         )
         key_hash = f"xxhash64({', '.join(map(identifier, key))})"
         place = {_PART_COLUMN: part, "part_slice": f"pmod({key_hash}, {_slices(saved, arriving)})"}
-        merged = _merged(derive(both, **place).repartition(*place), [*place, *key])
+        merged = _merged(derive(both, **place).repartition(*place), [*place, *key], on_update)
         folder = f"data-{uuid.uuid4().hex}"
         writer = merged.select(*columns, _PART_COLUMN).write.option("maxRecordsPerFile", _FILE_ROWS)
         writer.partitionBy(_PART_COLUMN).parquet(f"{self.path}/{folder}")
@@ -215,10 +217,14 @@ def output_table(spark: SparkSession, output: str | None, name: str) -> SavedTab
     return SavedTable(spark, f"{output}/{name}" if output else scratch_folder(spark, name))
 
 
-def _merged(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _merged(rows: DataFrame, key: Sequence[str], on_update: Mapping[str, str]) -> DataFrame:
     """Apply the rows marked `is_change` to the others with their key, or else add them."""
     keys = [identifier(name) for name in key]
-    values = [identifier(name) for name in rows.columns if name not in (*key, "is_change")]
+    values = {
+        identifier(name): on_update.get(name, f"new_values.{identifier(name)}")
+        for name in rows.columns
+        if name not in (*key, "is_change")
+    }
     has_key = " AND ".join(f"{column} IS NOT NULL" for column in keys)
     same_key = f"OVER (PARTITION BY {', '.join(keys)})"
     paired = derive(
@@ -227,7 +233,7 @@ def _merged(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         new_values=f"first(if(is_change, struct({', '.join(values)}), NULL), true) {same_key}",
     )
     return paired.where("NOT (is_change AND is_matched)").selectExpr(
-        *keys, *(f"if(is_matched, new_values.{column}, {column}) AS {column}" for column in values)
+        *keys, *(f"if(is_matched, {new}, {column}) AS {column}" for column, new in values.items())
     )
 
 

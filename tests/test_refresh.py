@@ -188,3 +188,32 @@ def test_a_panel_refresh_with_null_keys_repeated_rows_and_withdrawn_values(spark
         for area, values in [(None, [None] * 2), ("A", [1.0, None, 3.0]), ("B", [5.0, None, None])]
         for number, value in enumerate(values, 1)
     ]
+
+
+def test_observations_that_were_never_refetched_are_shuffled_only_to_be_saved(spark, odd_dir):
+    with (
+        session_settings(spark, NO_BROADCASTS),
+        recorded_plans(refresh, "materialize_counted") as computed,
+        written_plans() as written,
+    ):
+        economy_jobs.merge_series_revisions(spark, odd_dir)
+    assert "GreaterThan(fetches,0)" in computed[-1]
+    assert len(shuffle_keys(written[-1])) == 1
+
+
+def test_a_merge_with_null_keys_repeated_rows_and_an_empty_delivery(spark, table, tmp_path):
+    log = SavedTable(spark, str(tmp_path / "log"))
+    series = [(None, 1, 1.0), ("x", None, 2.0), ("x", 1, 3.0), ("x", 1, 4.0), *[("x", 2, 5.0)] * 2]
+    refresh.save_series(table, series_of(spark, *series))
+    refresh.merge_revisions(table, log, fetches_of(spark))
+    fetches = [(None, 1, 6.0, 5), ("x", None, 7.0, 5), ("x", 1, 8.0, 5), ("y", 1, float("inf"), 5)]
+    refresh.merge_revisions(table, log, fetches_of(spark, *fetches, *fetches))
+    assert rows_of(table.read()) == [
+        (None, month_of(1), 1.0, 0, "kept"),
+        (None, month_of(1), 6.0, 1, "inserted"),
+        ("x", None, 2.0, 0, "kept"),
+        ("x", None, 7.0, 1, "inserted"),
+        *[("x", month_of(1), 8.0, 1, "updated")] * 2,
+        *[("x", month_of(2), 5.0, 0, "kept")] * 2,
+        ("y", month_of(1), None, 1, "inserted"),
+    ]
